@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from salesvault.operators import extract_reports as R
 from salesvault.plans.stage import hashed_stage as stage_columns
 from salesvault.plans.stage import with_hash_diffs, with_keys
+from salesvault.sources import csv_text
 from salesvault.sources import landing as L
-from salesvault.sources.extracts import read_manifest, read_sale_lines
+from salesvault.sources.extracts import read_manifest, read_raw_csv_lines, read_sale_lines
 
 
 def landed_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -98,3 +99,13 @@ def quarantined_lines(spark: SparkSession, base: str) -> DataFrame:
     return L.quarantine(read_sale_lines(spark, base), read_manifest(spark, base)).orderBy(
         F.col("batch_id"), F.col("line_no")
     )
+
+
+def land_extract_csv(spark: SparkSession, base: str) -> DataFrame:
+    """Landing rows parsed by position from raw CSV files that pass every check."""
+    return csv_text.land_csv(read_raw_csv_lines(spark, base))
+
+
+def csv_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Each raw CSV file that cannot land, with its first bad record and why."""
+    return csv_text.csv_rejects(read_raw_csv_lines(spark, base))

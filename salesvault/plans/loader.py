@@ -1,7 +1,9 @@
 """Incremental loads of extract files into the stored vault.
 
-``load_files`` lands the given files, rejects whole files that break the
-landing schema before any vault write, writes the hashed stage, appends new
+``load_files`` lands the given files (the typed lines of every file, invalid
+lines with the field and rule they break, are written as the landing table;
+the lines of rejected files are its quarantine), rejects whole files that
+break the landing schema before any vault write, writes the hashed stage, appends new
 hub and link rows, writes each satellite's next state, and finally records
 every file with its per-table counts in the load log, which is what makes
 the load visible.  Files already in the log are skipped, so a rerun or a
@@ -37,18 +39,26 @@ def extract_files(manifest: DataFrame) -> DataFrame:
     )
 
 
-def file_status(lines: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+def checked_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Every line of the files, typed, with ``failed_field`` and ``failed_reason``."""
+    with_layout = lines.join(files.select("batch_id", "layout"), "batch_id", "inner")
+    checked = check_lines(with_layout, layout=F.col("layout"))
+    return checked.select(
+        "batch_id", "line_no", *FIELDS,
+        F.col("failure.field").alias("failed_field"), F.col("failure.reason").alias("failed_reason"),
+    )
+
+
+def file_status(checked: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Landed rows of accepted files, and each file's status and line count.
 
-    ``lines`` holds ``batch_id, line_no`` and the 17 delivered text fields.
-    Status is ``rejected`` (an invalid line), ``empty`` (accepted, no
-    lines) or ``loaded``.
+    ``checked`` is the output of :func:`checked_lines`.  Status is
+    ``rejected`` (an invalid line), ``empty`` (accepted, no lines) or
+    ``loaded``.
     """
-    with_layout = lines.join(files.select("batch_id", "layout"), "batch_id", "inner")
-    checked = check_lines(with_layout, layout=F.col("layout"))
     per_file = checked.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.max(F.col("failure").isNotNull()).alias("has_invalid"),
+        F.max(F.col("failed_field").isNotNull()).alias("has_invalid"),
     )
     status = files.join(per_file, "batch_id", "left").select(
         *FILE_COLUMNS,
@@ -78,9 +88,11 @@ class VaultLoader:
         would (only with ``one_file_per_commit``).
         """
         pending = files.join(self.store.loaded_files(), "batch_id", "left_anti")
+        order = [r.batch_id for r in pending.orderBy("load_ts", "file_seq").select("batch_id").collect()]
+        if not order:
+            return self._empty_report()
         if not one_file_per_commit:
             return self._commit(lines, pending)
-        order = [r.batch_id for r in pending.orderBy("load_ts", "file_seq").select("batch_id").collect()]
         reports = []
         for b in order:
             stop = b == stop_before_commit_of
@@ -102,7 +114,8 @@ class VaultLoader:
         before = store.commits()
         seq, commit_id = store.new_commit()
         lines = lines.join(files.select("batch_id"), "batch_id", "left_semi")
-        landed, status = file_status(lines, files)
+        checked_path = store.write_part(checked_lines(lines, files), "landing", commit_id)
+        landed, status = file_status(self.spark.read.parquet(checked_path), files)
         status_path = store.write_part(status, "file_status", commit_id)
         status = self.spark.read.parquet(status_path)
 

@@ -20,11 +20,12 @@ from salesvault.operators import vault_reports as V
 from salesvault.operators.history import apply_history
 from salesvault.operators.identity import identity_clusters
 from salesvault.operators.keytables import new_key_rows
-from salesvault.plans.loader import VaultLoader, extract_files, file_status
+from salesvault.plans.loader import VaultLoader, checked_lines, extract_files, file_status
 from salesvault.plans.model import KEY_TABLES, SATELLITES, VAULT_TABLES
 from salesvault.plans.stage import load_stage
 from salesvault.plans.storage import VaultStore, shared_root
-from salesvault.sources.extracts import read_manifest, read_sale_lines
+from salesvault.sources import csv_text
+from salesvault.sources.extracts import read_manifest, read_raw_csv_lines, read_sale_lines
 
 MART_NAMES = (
     "dim_customer_view",
@@ -208,7 +209,7 @@ def replay_batch(spark: SparkSession, base: str) -> DataFrame:
         files = extract_files(manifest).where(F.col("batch_id") == b).withColumn(
             "load_ts", F.lit(replay_ts).cast("timestamp_ntz"))
         lines = read_sale_lines(spark, base).where(F.col("batch_id") == b)
-        landed, status = file_status(lines, files)
+        landed, status = file_status(checked_lines(lines, files), files)
         staged = load_stage(landed, status.where(F.col("status") == "loaded"))
         for spec in KEY_TABLES:
             added = new_key_rows(spec, staged, vault.table(spec.name))
@@ -229,6 +230,47 @@ def replay_batch(spark: SparkSession, base: str) -> DataFrame:
     return out
 
 
+CSV_LOAD_START = "2026-03-01 00:00:00"
+
+
+def load_csv_files(store: VaultStore, raw_lines: DataFrame, start: str = CSV_LOAD_START) -> DataFrame:
+    """Apply the raw CSV files that land to the stored vault, in file name order.
+
+    The k-th accepted file (from 1) loads at ``start`` plus k seconds; a
+    record takes the place of a line.  Returns one row per (file, vault
+    table) with the file's status and what it changed; rejected files change
+    nothing.
+    """
+    spark = store.spark
+    files = csv_text.csv_files(raw_lines)
+    ranked = files.where("accepted").withColumn(
+        "k", F.row_number().over(Window.orderBy("source_file")).cast("bigint"))
+    load_files = ranked.select(
+        F.xxhash64("source_file").alias("batch_id"),
+        "source_file",
+        (F.lit(start).cast("timestamp_ntz") + F.make_dt_interval(secs=F.col("k"))).alias("load_ts"),
+        F.col("k").alias("file_seq"),
+        F.lit(17).alias("layout"),
+    )
+    records = csv_text.land_csv(raw_lines).join(load_files.select("batch_id", "source_file"), "source_file").select(
+        "batch_id", F.col("record_no").alias("line_no"), *[c for c in csv_text.FIELDS]
+    )
+    VaultLoader(store).load_files(records, load_files)
+    log = store.log().join(load_files.select("batch_id"), "batch_id", "left_semi").select(
+        "source_file", "table_name", "status", "rows_inserted", "rows_closed")
+    rejected = files.where(~F.col("accepted")).select(
+        "source_file", F.explode(F.array(*[F.lit(t) for t in VAULT_TABLES])).alias("table_name"),
+        F.lit("rejected").alias("status"), F.lit(0).cast("bigint").alias("rows_inserted"),
+        F.lit(0).cast("bigint").alias("rows_closed"))
+    return log.unionByName(rejected)
+
+
+def csv_extract_load(spark: SparkSession, base: str) -> DataFrame:
+    """Land raw CSV files and apply them to the vault loaded from every delivered file."""
+    store = load_vault(spark, base, shared_root(spark, "vault-csv"))
+    return load_csv_files(store, read_raw_csv_lines(spark, base))
+
+
 def publish_marts_job(spark: SparkSession, base: str) -> DataFrame:
     """Publish the ten marts as views and report each one's row count."""
     names = publish_marts(spark, loaded_vault(spark, base))

@@ -36,14 +36,10 @@ def failure_reason(field: str, value: Column) -> Column:
     return rule
 
 
-def first_failure(cleaned: dict[str, Column]) -> Column:
+def first_failure(reasons: dict[str, Column]) -> Column:
     """Struct(field, reason) of the first failing field in file order, or null."""
     return F.coalesce(
-        *[
-            F.when(failure_reason(f, cleaned[f]).isNotNull(),
-                   F.struct(F.lit(f).alias("field"), failure_reason(f, cleaned[f]).alias("reason")))
-            for f in FIELDS
-        ]
+        *[F.when(reasons[f].isNotNull(), F.struct(F.lit(f).alias("field"), reasons[f].alias("reason"))) for f in FIELDS]
     )
 
 
@@ -65,16 +61,21 @@ def check_lines(lines: DataFrame, key_cols: tuple[str, ...] = ("batch_id", "line
     """Typed landing columns plus ``failure`` (null when the line is valid).
 
     ``layout`` is an optional column holding 15 or 17; 15-column files get
-    null cost and profit whatever their lines carry.
+    null cost and profit whatever their lines carry.  The work is split into
+    three projections (clean markers, find each field's failure, type and
+    pick the first failure) so that no expression is evaluated twice and the
+    generated code stays small enough to be compiled.
     """
     cleaned = {f: unmark(f) for f in FIELDS}
     if layout is not None:
         for f in ("cost", "profit"):
             cleaned[f] = F.when(layout != 15, cleaned[f])
-    return lines.select(
+    step1 = lines.select(*key_cols, *[cleaned[f].alias(f) for f in FIELDS])
+    step2 = step1.select("*", *[failure_reason(f, F.col(f)).alias(f"why_{f}") for f in FIELDS])
+    return step2.select(
         *key_cols,
-        *typed_fields(cleaned),
-        first_failure(cleaned).alias("failure"),
+        *typed_fields({f: F.col(f) for f in FIELDS}),
+        first_failure({f: F.col(f"why_{f}") for f in FIELDS}).alias("failure"),
     )
 
 
