@@ -8,7 +8,6 @@ DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from salesvault.operators import extract_reports as R
 from salesvault.plans.stage import hashed_stage as stage_columns
@@ -96,9 +95,7 @@ def hash_key_collisions(spark: SparkSession, base: str) -> DataFrame:
 
 def quarantined_lines(spark: SparkSession, base: str) -> DataFrame:
     """Lines of rejected files with the reason of each invalid one."""
-    return L.quarantine(read_sale_lines(spark, base), read_manifest(spark, base)).orderBy(
-        F.col("batch_id"), F.col("line_no")
-    )
+    return L.quarantine(read_sale_lines(spark, base), read_manifest(spark, base))
 
 
 def land_extract_csv(spark: SparkSession, base: str) -> DataFrame:
