@@ -112,7 +112,7 @@ class VaultLoader:
     def _commit(self, lines: DataFrame, files: DataFrame, stop_before_log: bool = False) -> DataFrame:
         store = self.store
         before = store.commits()
-        seq, commit_id = store.new_commit()
+        seq, commit_id = store.new_commit(before)
         lines = lines.join(files.select("batch_id"), "batch_id", "left_semi")
         checked_path = store.write_part(checked_lines(lines, files), "landing", commit_id)
         landed, status = file_status(self.spark.read.parquet(checked_path), files)
@@ -137,18 +137,16 @@ class VaultLoader:
         for spec in SATELLITES:
             active = store.active(spec.name, before, with_batches=True) if before else None
             rows, untouched = apply_history(spec, staged, active)
-            changed_path = store.write_part(rows, spec.name, commit_id, "changed")
-            changed = self.spark.read.parquet(changed_path)
-            next_active = changed.where("is_actived")
-            if untouched is not None:
-                next_active = next_active.unionByName(untouched)
-            store.write_part(next_active, spec.name, commit_id, "active")
-            ins = changed.join(loaded.select(F.col("batch_id").alias("load_batch")), "load_batch", "left_semi")
+            next_state = rows if untouched is None else rows.unionByName(untouched)
+            path = store.write_part(next_state, spec.name, commit_id, partition_by="is_actived")
+            written = self.spark.read.schema(store.stored_schema(spec.name)).parquet(path)
+            this_commit = loaded.select("batch_id")
+            inserted = written.join(this_commit.withColumnRenamed("batch_id", "load_batch"), "load_batch", "left_semi")
+            closed = written.join(this_commit.withColumnRenamed("batch_id", "close_batch"), "close_batch", "left_semi")
             counts.append(
-                ins.groupBy(F.col("load_batch").alias("batch_id")).agg(F.count(F.lit(1)).alias("rows_inserted"))
+                inserted.groupBy(F.col("load_batch").alias("batch_id")).agg(F.count(F.lit(1)).alias("rows_inserted"))
                 .join(
-                    changed.where(F.col("close_batch").isNotNull())
-                    .groupBy(F.col("close_batch").alias("batch_id")).agg(F.count(F.lit(1)).alias("rows_closed")),
+                    closed.groupBy(F.col("close_batch").alias("batch_id")).agg(F.count(F.lit(1)).alias("rows_closed")),
                     "batch_id", "full",
                 )
                 .select("batch_id", F.lit(spec.name).alias("table_name"),

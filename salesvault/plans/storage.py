@@ -6,10 +6,12 @@ the load log.  Readers only read commit directories named in the log, so a
 load that stops half way leaves no visible trace, and the log doubles as the
 record of loaded files that lets a restart skip them.
 
-Hubs and the link are the union of their committed parts.  A satellite is its
-latest committed ``active`` snapshot plus the closed rows of every committed
-``changed`` part (the rows a load inserted or closed), so marts read only the
-current versions and never scan history.
+Hubs and the link are the union of their committed parts.  Each commit writes
+a satellite's whole next state partitioned by ``is_actived``: the active
+rows form a snapshot and the inactive ones are the rows that commit closed.
+A satellite is the active partition of its latest commit plus the inactive
+partitions of all commits, so marts read only current versions and never
+scan history, thanks to partition pruning.
 """
 
 from __future__ import annotations
@@ -85,8 +87,8 @@ class VaultStore:
         """``batch_id`` of every file recorded in the log."""
         return self.log().select("batch_id").distinct()
 
-    def new_commit(self) -> tuple[int, str]:
-        done = self.commits()
+    def new_commit(self, done: list[tuple[int, str]] | None = None) -> tuple[int, str]:
+        done = self.commits() if done is None else done
         seq = (done[-1][0] if done else 0) + 1
         return seq, f"{seq:08d}-{uuid.uuid4().hex[:8]}"
 
@@ -95,10 +97,12 @@ class VaultStore:
         rows.select(*LOG_SCHEMA.fieldNames()).coalesce(1).write.mode("append").parquet(self.path("_log"))
 
     # ---- table parts ---------------------------------------------------
-    def write_part(self, df: DataFrame, table: str, commit_id: str, kind: str | None = None) -> str:
-        parts = [table] + ([kind] if kind else []) + [f"commit={commit_id}"]
-        target = self.path(*parts)
-        df.write.mode("errorifexists").parquet(target)
+    def write_part(self, df: DataFrame, table: str, commit_id: str, partition_by: str | None = None) -> str:
+        target = self.path(table, f"commit={commit_id}")
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(target)
         return target
 
     def _read_parts(self, schema: T.StructType, paths: list[str]) -> DataFrame:
@@ -121,17 +125,16 @@ class VaultStore:
         if isinstance(spec, KeyTableSpec):
             df = self._read_parts(schema, [self.path(name, f"commit={c}") for _, c in commits])
         else:
-            changed = self._read_parts(schema, [self.path(name, "changed", f"commit={c}") for _, c in commits])
-            closed = changed.where(~F.col("is_actived"))
-            df = self.active(name, commits, with_batches=True).unionByName(closed)
+            parts = self._read_parts(schema, [self.path(name, f"commit={c}") for _, c in commits])
+            df = self.active(name, commits, with_batches=True).unionByName(parts.where(~F.col("is_actived")))
         return df if with_batches else df.select(*spec.columns())
 
     def active(self, name: str, commits: list[tuple[int, str]] | None = None, with_batches: bool = False) -> DataFrame:
-        """Active rows of a satellite (its latest committed snapshot)."""
+        """Active rows of a satellite: the active part of its latest commit."""
         commits = self.commits() if commits is None else commits
         schema = self.stored_schema(name)
-        paths = [self.path(name, "active", f"commit={commits[-1][1]}")] if commits else []
-        df = self._read_parts(schema, paths)
+        paths = [self.path(name, f"commit={commits[-1][1]}")] if commits else []
+        df = self._read_parts(schema, paths).where(F.col("is_actived"))
         return df if with_batches else df.select(*SPECS[name].columns())
 
     def file_status(self, commits: list[tuple[int, str]] | None = None) -> DataFrame:

@@ -96,13 +96,16 @@ def read_sale_lines(spark: SparkSession, base: str) -> DataFrame:
     """Data lines of the delivered files, every field as delivered text.
 
     A physical line is identified by ``(batch_id, line_no)``; rows repeating
-    that pair are copies of one line and are read once.
+    that pair are copies of the same line and are read once.  Copies are
+    rare, so the lines are hash-partitioned on that pair first and
+    de-duplicated after the exchange: no hash table is built before the
+    shuffle, and the exchange serves the de-duplication without a second one.
     """
     lines = spark.read.schema(LINES_SCHEMA).parquet(_table(base, "sale_extract"))
-    return lines.dropDuplicates(["batch_id", "line_no"])
+    return lines.repartition("batch_id", "line_no").distinct()
 
 
 def read_raw_csv_lines(spark: SparkSession, base: str) -> DataFrame:
     """Physical lines of raw CSV files waiting to be landed, each line once."""
     lines = spark.read.schema(RAW_CSV_SCHEMA).parquet(_table(base, "extract_lines"))
-    return lines.dropDuplicates(["source_file", "line_no"])
+    return lines.repartition("source_file", "line_no").distinct()
