@@ -1,8 +1,10 @@
 """Cheap estimates for dashboards: distinct counts, quantiles, heavy hitters.
 
-Distinct counts use HyperLogLog++ and quantiles the Greenwald-Khanna sketch
-built into Spark; both are mergeable partial aggregates, so their memory per
-group is fixed however many rows a group holds.
+Distinct counts use Spark's HyperLogLog sketch aggregate (``hll_sketch_agg``),
+which keeps small groups as exact coupon lists and switches to registers as
+they grow, so small counts stay exact and large ones carry about 1.6% error.
+Quantiles use the Greenwald-Khanna sketch.  Both are mergeable partial
+aggregates: memory per group is bounded however many rows a group holds.
 """
 
 from __future__ import annotations
@@ -12,19 +14,19 @@ from pyspark.sql import functions as F
 
 from salesvault.operators.sales_analysis import dated_sales
 
-# Relative standard deviation of the distinct-count sketch; 2% keeps nearly
-# every estimate within 5% of the exact count.
-DISTINCT_RSD = 0.02
+# Log2 of the distinct-count sketch's register count: 4096 registers give a
+# relative standard error near 1.6%.
+DISTINCT_LG_K = 12
 
 # Accuracy of the quantile sketch: rank error at most 1 / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_store_monthly_customers(fact: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_store_monthly_customers(fact: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
     return (
         dated_sales(fact)
         .groupBy("hk_store", "month")
-        .agg(F.approx_count_distinct("hk_customer", rsd).cast("double").alias("customers_est"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("hk_customer", lg_k)).cast("double").alias("customers_est"))
     )
 
 
