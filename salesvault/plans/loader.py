@@ -137,9 +137,12 @@ class VaultLoader:
         for spec in SATELLITES:
             active = store.active(spec.name, before, with_batches=True) if before else None
             rows, untouched = apply_history(spec, staged, active)
-            next_state = rows if untouched is None else rows.unionByName(untouched)
-            path = store.write_part(next_state, spec.name, commit_id, partition_by="is_actived")
-            written = self.spark.read.schema(store.stored_schema(spec.name)).parquet(path)
+            store.write_part(rows, spec.name, commit_id, "changed")
+            written = store.changed(spec.name, commit_id)
+            next_active = written.where("is_actived")
+            if untouched is not None:
+                next_active = next_active.unionByName(untouched)
+            store.write_part(next_active, spec.name, commit_id, "active")
             this_commit = loaded.select("batch_id")
             inserted = written.join(this_commit.withColumnRenamed("batch_id", "load_batch"), "load_batch", "left_semi")
             closed = written.join(this_commit.withColumnRenamed("batch_id", "close_batch"), "close_batch", "left_semi")

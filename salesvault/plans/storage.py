@@ -7,11 +7,10 @@ load that stops half way leaves no visible trace, and the log doubles as the
 record of loaded files that lets a restart skip them.
 
 Hubs and the link are the union of their committed parts.  Each commit writes
-a satellite's whole next state partitioned by ``is_actived``: the active
-rows form a snapshot and the inactive ones are the rows that commit closed.
-A satellite is the active partition of its latest commit plus the inactive
-partitions of all commits, so marts read only current versions and never
-scan history, thanks to partition pruning.
+two parts per satellite: ``changed``, the rows it inserted or closed, and
+``active``, the full set of active rows after it.  A satellite is the active
+snapshot of its latest commit plus the closed rows of every ``changed`` part,
+so marts read only current versions and never scan history.
 """
 
 from __future__ import annotations
@@ -97,12 +96,9 @@ class VaultStore:
         rows.select(*LOG_SCHEMA.fieldNames()).coalesce(1).write.mode("append").parquet(self.path("_log"))
 
     # ---- table parts ---------------------------------------------------
-    def write_part(self, df: DataFrame, table: str, commit_id: str, partition_by: str | None = None) -> str:
-        target = self.path(table, f"commit={commit_id}")
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(target)
+    def write_part(self, df: DataFrame, table: str, commit_id: str, kind: str | None = None) -> str:
+        target = self.path(*([table] + ([kind] if kind else []) + [f"commit={commit_id}"]))
+        df.write.mode("errorifexists").parquet(target)
         return target
 
     def _read_parts(self, schema: T.StructType, paths: list[str]) -> DataFrame:
@@ -125,18 +121,22 @@ class VaultStore:
         if isinstance(spec, KeyTableSpec):
             df = self._read_parts(schema, [self.path(name, f"commit={c}") for _, c in commits])
         else:
-            parts = self._read_parts(schema, [self.path(name, f"commit={c}") for _, c in commits])
-            df = self.active(name, commits, with_batches=True).unionByName(parts.where(~F.col("is_actived")))
+            changed = self._read_parts(schema, [self.path(name, "changed", f"commit={c}") for _, c in commits])
+            df = self.active(name, commits, with_batches=True).unionByName(changed.where(~F.col("is_actived")))
         return df if with_batches else df.select(*spec.columns())
 
     def active(self, name: str, commits: list[tuple[int, str]] | None = None, with_batches: bool = False) -> DataFrame:
-        """Active rows of a satellite: the active part of its latest commit."""
+        """Active rows of a satellite: the active snapshot of its latest commit."""
         commits = self.commits() if commits is None else commits
         schema = self.stored_schema(name)
-        paths = [self.path(name, f"commit={commits[-1][1]}")] if commits else []
-        df = self._read_parts(schema, paths).where(F.col("is_actived"))
+        paths = [self.path(name, "active", f"commit={commits[-1][1]}")] if commits else []
+        df = self._read_parts(schema, paths)
         return df if with_batches else df.select(*SPECS[name].columns())
 
+    def changed(self, name: str, commit_id: str) -> DataFrame:
+        """Rows of a satellite that one commit inserted or closed."""
+        return self._read_parts(self.stored_schema(name), [self.path(name, "changed", f"commit={commit_id}")])
+
     def file_status(self, commits: list[tuple[int, str]] | None = None) -> DataFrame:
         """Status and line count of every file handled by the given commits."""
         commits = self.commits() if commits is None else commits

@@ -47,9 +47,11 @@ def test_plan_has_no_slow_operators(spark, small_tables, module, name):
 
 
 def test_mart_scans_skip_history(spark, small_tables):
-    """Marts read only the active partition of satellites."""
+    """Marts read only the active snapshot of satellites, never closed rows."""
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
         vault_jobs.fact_transaction_view(spark, small_tables).explain("formatted")
-    assert "PartitionFilters: [isnotnull(is_actived" in out.getvalue()
+    plan = out.getvalue()
+    assert "sat_transaction/active/commit=" in plan
+    assert "sat_transaction/changed/" not in plan
     assert os.path.isdir(small_tables)
