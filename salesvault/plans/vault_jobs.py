@@ -40,7 +40,7 @@ MART_NAMES = (
     "fact_customer_behavior",
 )
 
-_LOADED: dict[tuple[str, str], str] = {}
+_LOADED: dict[tuple[str, str], "Vault"] = {}
 
 
 class Vault:
@@ -142,13 +142,15 @@ def loaded_vault(spark: SparkSession, base: str) -> Vault:
     """The vault after loading every delivered file, loaded once per application."""
     key = (spark.sparkContext.applicationId, base)
     if key not in _LOADED:
-        _LOADED[key] = load_vault(spark, base).root
-    return Vault(VaultStore(spark, _LOADED[key]))
+        _LOADED[key] = Vault(load_vault(spark, base))
+    return _LOADED[key]
 
 
 def incremental_load(spark: SparkSession, base: str) -> DataFrame:
-    """What each delivered file changed in each vault table, in load order."""
-    return loaded_vault(spark, base).store.log().select(
+    """Load every delivered file, publish the marts, and report what each file changed."""
+    vault = loaded_vault(spark, base)
+    publish_marts(spark, vault)
+    return vault.store.log().select(
         "batch_id", "table_name", "status", "rows_inserted", "rows_closed"
     )
 
@@ -268,7 +270,9 @@ def load_csv_files(store: VaultStore, raw_lines: DataFrame, start: str = CSV_LOA
 def csv_extract_load(spark: SparkSession, base: str) -> DataFrame:
     """Land raw CSV files and apply them to the vault loaded from every delivered file."""
     store = load_vault(spark, base, shared_root(spark, "vault-csv"))
-    return load_csv_files(store, read_raw_csv_lines(spark, base))
+    report = load_csv_files(store, read_raw_csv_lines(spark, base))
+    publish_marts(spark, Vault(store))
+    return report
 
 
 def publish_marts_job(spark: SparkSession, base: str) -> DataFrame:
