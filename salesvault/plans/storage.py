@@ -64,22 +64,40 @@ def shared_root(spark: SparkSession, name: str) -> str:
 
 
 class VaultStore:
-    """Versioned Parquet storage of the eight vault tables under one root."""
+    """Versioned Parquet storage of the eight vault tables under one root.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With a ``parent``, the store starts from the parent's committed state
+    and adds its own commits on top, writing only under its own root; the
+    parent is read, never changed.  That gives what-if and side loads
+    without copying the vault.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, parent: VaultStore | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.parent = parent
+        self._inherited = {c: parent.root_of(c) for _, c in parent.commits()} if parent else {}
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
+    def root_of(self, commit_id: str) -> str:
+        return self._inherited.get(commit_id, self.root)
+
+    def part_path(self, table: str, commit_id: str, kind: str | None = None) -> str:
+        return "/".join([self.root_of(commit_id), table, *([kind] if kind else []), f"commit={commit_id}"])
+
     # ---- the load log -------------------------------------------------
-    def log(self) -> DataFrame:
+    def own_log(self) -> DataFrame:
         try:
             return self.spark.read.schema(LOG_SCHEMA).parquet(self.path("_log"))
         except AnalysisException:
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
+    def log(self) -> DataFrame:
+        own = self.own_log()
+        return self.parent.log().unionByName(own) if self.parent else own
+
     def commits(self) -> list[tuple[int, str]]:
         """Committed ``(commit_seq, commit_id)`` pairs in commit order (a short list)."""
         rows = self.log().select("commit_seq", "commit_id").distinct().orderBy("commit_seq").collect()
@@ -122,9 +140,9 @@ class VaultStore:
         spec = SPECS[name]
         schema = self.stored_schema(name)
         if isinstance(spec, KeyTableSpec):
-            df = self._read_parts(schema, [self.path(name, f"commit={c}") for _, c in commits])
+            df = self._read_parts(schema, [self.part_path(name, c) for _, c in commits])
         else:
-            changed = self._read_parts(schema, [self.path(name, "changed", f"commit={c}") for _, c in commits])
+            changed = self._read_parts(schema, [self.part_path(name, c, "changed") for _, c in commits])
             df = self.active(name, commits, with_batches=True).unionByName(changed.where(~F.col("is_actived")))
         return df if with_batches else df.select(*spec.columns())
 
@@ -132,13 +150,13 @@ class VaultStore:
         """Active rows of a satellite: the active snapshot of its latest commit."""
         commits = self.commits() if commits is None else commits
         schema = self.stored_schema(name)
-        paths = [self.path(name, "active", f"commit={commits[-1][1]}")] if commits else []
+        paths = [self.part_path(name, commits[-1][1], "active")] if commits else []
         df = self._read_parts(schema, paths)
         return df if with_batches else df.select(*SPECS[name].columns())
 
     def changed(self, name: str, commit_id: str) -> DataFrame:
         """Rows of a satellite that one commit inserted or closed."""
-        return self._read_parts(self.stored_schema(name), [self.path(name, "changed", f"commit={commit_id}")])
+        return self._read_parts(self.stored_schema(name), [self.part_path(name, commit_id, "changed")])
 
     def file_status(self, commits: list[tuple[int, str]] | None = None) -> DataFrame:
         """Status and line count of every file handled by the given commits."""
@@ -149,11 +167,11 @@ class VaultStore:
              T.StructField("layout", T.IntegerType()), T.StructField("lines", T.LongType()),
              T.StructField("status", T.StringType())]
         )
-        return self._read_parts(schema, [self.path("file_status", f"commit={c}") for _, c in commits])
+        return self._read_parts(schema, [self.part_path("file_status", c) for _, c in commits])
 
     def stage(self, commits: list[tuple[int, str]] | None = None) -> DataFrame | None:
         """Hashed stage written by the latest commit, if any."""
         commits = self.commits() if commits is None else commits
         if not commits:
             return None
-        return self.spark.read.parquet(self.path("stage", f"commit={commits[-1][1]}"))
+        return self.spark.read.parquet(self.part_path("stage", commits[-1][1]))

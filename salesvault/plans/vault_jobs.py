@@ -269,7 +269,7 @@ def load_csv_files(store: VaultStore, raw_lines: DataFrame, start: str = CSV_LOA
 
 def csv_extract_load(spark: SparkSession, base: str) -> DataFrame:
     """Land raw CSV files and apply them to the vault loaded from every delivered file."""
-    store = load_vault(spark, base, shared_root(spark, "vault-csv"))
+    store = VaultStore(spark, shared_root(spark, "vault-csv"), parent=loaded_vault(spark, base).store)
     report = load_csv_files(store, read_raw_csv_lines(spark, base))
     publish_marts(spark, Vault(store))
     return report
