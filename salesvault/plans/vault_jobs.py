@@ -25,6 +25,7 @@ from salesvault.plans.model import KEY_TABLES, SATELLITES, VAULT_TABLES
 from salesvault.plans.stage import load_stage
 from salesvault.plans.storage import VaultStore, shared_root
 from salesvault.sources import csv_text
+from salesvault.sources.csv_files import read_csv_lines
 from salesvault.sources.extracts import read_manifest, read_raw_csv_lines, read_sale_lines
 
 MART_NAMES = (
@@ -235,13 +236,14 @@ def replay_batch(spark: SparkSession, base: str) -> DataFrame:
 CSV_LOAD_START = "2026-03-01 00:00:00"
 
 
-def load_csv_files(store: VaultStore, raw_lines: DataFrame, start: str = CSV_LOAD_START) -> DataFrame:
+def load_csv_files(store: VaultStore, raw_lines: DataFrame, start: str = CSV_LOAD_START,
+                   step_seconds: int = 1) -> DataFrame:
     """Apply the raw CSV files that land to the stored vault, in file name order.
 
-    The k-th accepted file (from 1) loads at ``start`` plus k seconds; a
-    record takes the place of a line.  Returns one row per (file, vault
-    table) with the file's status and what it changed; rejected files change
-    nothing.
+    The k-th accepted file (from 1) loads at ``start`` plus k times
+    ``step_seconds``; a record takes the place of a line.  Returns one row
+    per (file, vault table) with the file's status and what it changed;
+    rejected files change nothing.
     """
     spark = store.spark
     files = csv_text.csv_files(raw_lines)
@@ -250,7 +252,7 @@ def load_csv_files(store: VaultStore, raw_lines: DataFrame, start: str = CSV_LOA
     load_files = ranked.select(
         F.xxhash64("source_file").alias("batch_id"),
         "source_file",
-        (F.lit(start).cast("timestamp_ntz") + F.make_dt_interval(secs=F.col("k"))).alias("load_ts"),
+        (F.lit(start).cast("timestamp_ntz") + F.make_dt_interval(secs=F.col("k") * step_seconds)).alias("load_ts"),
         F.col("k").alias("file_seq"),
         F.lit(17).alias("layout"),
     )
@@ -267,6 +269,21 @@ def load_csv_files(store: VaultStore, raw_lines: DataFrame, start: str = CSV_LOA
     return log.unionByName(rejected)
 
 
+def load_batch(spark: SparkSession, source: str | list[str], root: str, load_ts: str) -> DataFrame:
+    """The whole flow for one delivery: land CSV files from storage and load them.
+
+    ``source`` names CSV extract files (any Hadoop file system URI, globs
+    allowed); they land by position, files that break the landing schema are
+    rejected whole, the rest apply to the vault stored at ``root`` at
+    ``load_ts`` (in file name order), and the marts are republished.
+    Returns what each file changed per vault table.
+    """
+    store = VaultStore(spark, root)
+    report = load_csv_files(store, read_csv_lines(spark, source), start=load_ts, step_seconds=0)
+    publish_marts(spark, Vault(store))
+    return report
+
+
 def csv_extract_load(spark: SparkSession, base: str) -> DataFrame:
     """Land raw CSV files and apply them to the vault loaded from every delivered file."""
     store = VaultStore(spark, shared_root(spark, "vault-csv"), parent=loaded_vault(spark, base).store)

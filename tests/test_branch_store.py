@@ -25,3 +25,23 @@ def test_csv_load_on_branch_equals_fresh_vault(spark, data_dir):
     for t in VAULT_TABLES:
         assert Counter(branch.table(t).collect()) == Counter(fresh.table(t).collect())
         assert Counter(parent.table(t).collect()) == before[t]
+
+
+def test_load_batch_from_csv_files(spark, tmp_path):
+    # Made-up sales lines for the test, in two delivery files.
+    header = ("TransactionID,CustomerID,CustomerName,Email,Phone,ProductID,ProductName,Category,Price,StoreID,"
+              "StoreName,Location,Quantity,TransactionDate,TotalAmount,Cost,Profit")
+    (tmp_path / "a.csv").write_text(header + "\r\nT1,C1,Ann Lee,ann@example.com,5550001,P1,Mug,Kitchen,10,"
+                                    "S1,Main,Town,1,1/2/2025,10.00,4.00,6.00\r\n")
+    (tmp_path / "b.csv").write_text(header + "\nT2,C1,Ann Lee,ann@example.org,5550001,P1,Mug,Kitchen,10,"
+                                    "S1,Main,Town,2,1/3/2025,20.00,8.00,12.00\n")
+    root = shared_root(spark, "batch")
+    report = vault_jobs.load_batch(spark, str(tmp_path / "*.csv"), root, "2025-02-01 00:00:00")
+    rows = {(os.path.basename(r.source_file), r.table_name): (r.rows_inserted, r.rows_closed)
+            for r in report.collect()}
+    assert rows[("a.csv", "sat_customer")] == (1, 0)
+    assert rows[("b.csv", "sat_customer")] == (1, 1)
+    assert rows[("b.csv", "hub_customer")] == (0, 0)
+    store = VaultStore(spark, root)
+    assert store.table("link_transaction").count() == 2
+    assert spark.table("fact_transaction_view").count() == 2
