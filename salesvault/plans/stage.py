@@ -8,7 +8,6 @@ loads read materialised keys instead of recomputing the MD5s.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from salesvault.functions import hashing as H
 from salesvault.sources.extracts import FIELDS
