@@ -159,3 +159,30 @@ def test_transaction_history_closes_on_raw_id(spark, seed):
         got[(tuple(sorted(t.items())), r.load_date, r.end_date, r.is_actived)] += 1
     want = replay(files, close_key=lambda t: t["tid"], insert_key=lambda t: t["hk"])
     assert got == want
+
+
+try:
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+except ImportError:
+    given = None
+
+if given is not None:
+    version = st.tuples(st.integers(0, 2), st.integers(0, 2), st.booleans())
+    feed = st.lists(st.lists(version, max_size=5), min_size=1, max_size=5)
+
+    @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(feed=feed, partitions=st.integers(1, 6))
+    def test_history_property(spark, feed, partitions):
+        """Any feed, any partitioning: same rows as the replay; active exactly when open."""
+        base = dt.datetime(2025, 1, 1)
+        files = []
+        for b, rows in enumerate(feed, start=1):
+            frows = [{"hk": f"k{k}", "name": (f"V{v}" if upper else f"v{v}"), "loc": "x", "hash": f"h{k}-{v}"}
+                     for k, v, upper in rows]
+            files.append((base + dt.timedelta(days=b // 2), b, b, frows))
+        df = store_frame(spark, files).repartition(partitions)
+        rows, _ = apply_history(SAT_STORE, df, None)
+        got = as_counter(rows)
+        assert got == store_replay(files)
+        assert all(active == (end is None) for (_, _, end, active) in got)
