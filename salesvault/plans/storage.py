@@ -25,6 +25,9 @@ from pyspark.sql import types as T
 
 from salesvault.plans.model import SPECS, KeyTableSpec, SatelliteSpec
 
+# Status of the log rows of a compaction commit.
+COMPACTED = "compacted"
+
 LOG_SCHEMA = T.StructType(
     [
         T.StructField("commit_seq", T.LongType()),
@@ -77,6 +80,7 @@ class VaultStore:
         self.root = root.rstrip("/")
         self.parent = parent
         self._inherited = {c: parent.root_of(c) for _, c in parent.commits()} if parent else {}
+        self._compacted: set[str] | None = None
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
@@ -103,6 +107,43 @@ class VaultStore:
         rows = self.log().select("commit_seq", "commit_id").distinct().orderBy("commit_seq").collect()
         return [(r.commit_seq, r.commit_id) for r in rows]
 
+    def compactions(self) -> set[str]:
+        """Ids of the commits that compacted the store (read once; the store has one writer)."""
+        if self._compacted is None:
+            rows = self.log().where(F.col("status") == COMPACTED).select("commit_id").distinct().collect()
+            self._compacted = {r.commit_id for r in rows}
+        return self._compacted
+
+    def _since_compaction(self, commits: list[tuple[int, str]]) -> list[tuple[int, str]]:
+        """The commits a reader needs: the last compaction and everything after it."""
+        compacted = self.compactions()
+        start = max((i for i, (_, c) in enumerate(commits) if c in compacted), default=0)
+        return commits[start:]
+
+    def compact(self) -> str:
+        """Rewrite every table's committed parts into one part per table, as a new commit.
+
+        Hubs, link, satellite history and file statuses otherwise gain one
+        part folder per commit.  The compaction commit holds their union and
+        a copy of the active snapshots; readers start from the latest
+        compaction, so older parts are no longer read (they are left in
+        place).  Contents are unchanged.
+        """
+        commits = self.commits()
+        seq, commit_id = self.new_commit(commits)
+        for name, spec in SPECS.items():
+            if isinstance(spec, KeyTableSpec):
+                self.write_part(self.table(name, commits, with_batches=True), name, commit_id)
+            else:
+                history = self.table(name, commits, with_batches=True).where(~F.col("is_actived"))
+                self.write_part(history, name, commit_id, "changed")
+                self.write_part(self.active(name, commits, with_batches=True), name, commit_id, "active")
+        self.write_part(self.file_status(commits), "file_status", commit_id)
+        rows = [(seq, commit_id, None, None, None, None, COMPACTED, t, 0, 0) for t in SPECS]
+        self.append_log(self.spark.createDataFrame(rows, LOG_SCHEMA))
+        self._compacted = None
+        return commit_id
+
     def loaded_files(self) -> DataFrame:
         """``batch_id`` of every file recorded in the log."""
         return self.log().select("batch_id").distinct()
@@ -136,7 +177,7 @@ class VaultStore:
 
     def table(self, name: str, commits: list[tuple[int, str]] | None = None, with_batches: bool = False) -> DataFrame:
         """All rows of a vault table as of the given (default: all) commits."""
-        commits = self.commits() if commits is None else commits
+        commits = self._since_compaction(self.commits() if commits is None else commits)
         spec = SPECS[name]
         schema = self.stored_schema(name)
         if isinstance(spec, KeyTableSpec):
@@ -160,7 +201,7 @@ class VaultStore:
 
     def file_status(self, commits: list[tuple[int, str]] | None = None) -> DataFrame:
         """Status and line count of every file handled by the given commits."""
-        commits = self.commits() if commits is None else commits
+        commits = self._since_compaction(self.commits() if commits is None else commits)
         schema = T.StructType(
             [T.StructField("batch_id", T.LongType()), T.StructField("source_file", T.StringType()),
              T.StructField("load_ts", T.TimestampNTZType()), T.StructField("file_seq", T.LongType()),
@@ -170,8 +211,10 @@ class VaultStore:
         return self._read_parts(schema, [self.part_path("file_status", c) for _, c in commits])
 
     def stage(self, commits: list[tuple[int, str]] | None = None) -> DataFrame | None:
-        """Hashed stage written by the latest commit, if any."""
+        """Hashed stage written by the latest load, if any."""
         commits = self.commits() if commits is None else commits
-        if not commits:
+        compacted = self.compactions()
+        loads = [c for _, c in commits if c not in compacted]
+        if not loads:
             return None
-        return self.spark.read.parquet(self.part_path("stage", commits[-1][1]))
+        return self.spark.read.parquet(self.part_path("stage", loads[-1]))

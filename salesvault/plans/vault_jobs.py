@@ -151,7 +151,7 @@ def incremental_load(spark: SparkSession, base: str) -> DataFrame:
     """Load every delivered file, publish the marts, and report what each file changed."""
     vault = loaded_vault(spark, base)
     publish_marts(spark, vault)
-    return vault.store.log().select(
+    return vault.store.log().where(F.col("batch_id").isNotNull()).select(
         "batch_id", "table_name", "status", "rows_inserted", "rows_closed"
     )
 

@@ -45,3 +45,29 @@ def test_load_batch_from_csv_files(spark, tmp_path):
     store = VaultStore(spark, root)
     assert store.table("link_transaction").count() == 2
     assert spark.table("fact_transaction_view").count() == 2
+
+
+def test_compaction_keeps_contents_and_later_loads(spark, data_dir):
+    """Per-file commits, then a compaction, then more loads: same tables as without it."""
+    from pyspark.sql import functions as F
+
+    from salesvault.plans.loader import VaultLoader, extract_files
+    from salesvault.sources.extracts import read_manifest, read_sale_lines
+
+    folder = os.path.join(data_dir, "sf0.001")
+    files = extract_files(read_manifest(spark, folder))
+    lines = read_sale_lines(spark, folder)
+    order = [r.batch_id for r in files.orderBy("load_ts", "file_seq").collect()]
+    first = files.where(F.col("batch_id").isin(order[:3]))
+
+    store = VaultStore(spark, shared_root(spark, "compact"))
+    VaultLoader(store).load_files(lines, first, one_file_per_commit=True)
+    before = {t: Counter(store.table(t).collect()) for t in VAULT_TABLES}
+    store.compact()
+    assert {t: Counter(store.table(t).collect()) for t in VAULT_TABLES} == before
+    VaultLoader(store).load_files(lines, files)
+
+    plain = VaultStore(spark, shared_root(spark, "plain"))
+    VaultLoader(plain).load_files(lines, files)
+    for t in VAULT_TABLES:
+        assert Counter(store.table(t).collect()) == Counter(plain.table(t).collect())
