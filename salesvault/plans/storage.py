@@ -66,6 +66,17 @@ def shared_root(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once under the shared checkpoint folder and read back.
+
+    Cuts lineage like a checkpoint, but computes ``df`` only once; the files
+    outlive any executor.
+    """
+    path = shared_root(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class VaultStore:
     """Versioned Parquet storage of the eight vault tables under one root.
 
