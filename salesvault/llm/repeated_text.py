@@ -11,7 +11,7 @@ Ordering every suffix of a corpus would move ``length`` bytes for each byte of
 text.  Instead every stretch of ``length`` bytes names one of its own grams as
 its anchor (the smallest hash, the last of equals), which depends on these
 bytes alone, so equal stretches have equal anchors at equal offsets.  Anchors
-lie about ``length / 3`` bytes apart.  An anchor is sent out with a hash of its
+lie about ``length / 4`` bytes apart.  An anchor is sent out with a hash of its
 surroundings, which hold all stretches it stands for:
 
 * if no other anchor has the same gram, none of its stretches is repeated;
@@ -68,7 +68,7 @@ class _Hashes:
 
 
 def _gram(length: int) -> int:
-    return max(length // 4, 1)
+    return max(length // 2, 1)
 
 
 def anchors(data: bytes, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -116,6 +116,7 @@ def repeated_spans(rows: DataFrame, length: int = LENGTH, keep_first: bool = Tru
     is left out.
     """
     gram = _gram(length)
+    order = ["id", "key", "place"] if keep_first else ["key", "place"]
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -135,13 +136,14 @@ def repeated_spans(rows: DataFrame, length: int = LENGTH, keep_first: bool = Tru
             yield pd.concat(held)
 
     schema = "id long, key long, place long, gram long, around long"
-    found = stored(rows.where(F.octet_length("text") >= length).mapInPandas(gathered, schema), "anchors")
-    alike = found.groupBy("gram", "around").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "key", "place")).alias("first"))
+    found = rows.where(F.octet_length("text") >= length).mapInPandas(gathered, schema)
+    found = stored(found.select(*order, "gram", "around"), "anchors")
+    alike = found.groupBy("gram", "around").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(*order)).alias("first"))
     grams = found.groupBy("gram").agg(F.count(F.lit(1)).alias("of_gram"), (F.min("around") != F.max("around")).alias("mixed"))
     alike = alike.join(grams.where("of_gram > 1").drop("of_gram"), "gram")
-    is_first = F.struct("id", "key", "place") == F.col("first")
+    is_first = F.struct(*order) == F.col("first")
     judged = found.join(alike, ["gram", "around"]).select(
-        "id", "key", "place",
+        "key", "place",
         ((F.col("n") > 1) & (~is_first if keep_first else F.lit(True))).alias("repeated"),
         (F.col("mixed") & ((F.col("n") == 1) | is_first)).alias("open"),
     )
@@ -158,9 +160,12 @@ def repeated_spans(rows: DataFrame, length: int = LENGTH, keep_first: bool = Tru
                         yield pd.DataFrame({"id": i, "key": key, "place": np.arange(first, first + n), "digest": digest.view(np.int64)})
 
     wanted = judged.where("open").groupBy("key").agg(F.collect_set("place").alias("places"))
-    ordered = stored(rows.join(wanted, "key").mapInPandas(stretches, "id long, key long, place long, digest long"), "stretches")
-    ties = ordered.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "key", "place")).alias("first")).where("n > 1")
-    matched = ordered.join(ties, "digest").where(~is_first if keep_first else F.lit(True))
+    ordered = rows.join(wanted, "key").mapInPandas(stretches, "id long, key long, place long, digest long")
+    ordered = stored(ordered.select(*order, "digest"), "stretches")
+    tie = [F.count(F.lit(1)).alias("n"), *([F.min(F.struct(*order)).alias("first")] if keep_first else [])]
+    matched = ordered.join(ordered.groupBy("digest").agg(*tie).where("n > 1").drop("n"), "digest")
+    if keep_first:
+        matched = matched.where(~is_first)
     # Neighbouring places overlap, so each block of them becomes a few spans before rows are gathered by text.
     spans = judged.where("repeated").select(
         "key", F.greatest(F.col("place") - (length - gram), F.lit(0)).alias("start"), (F.col("place") + length).alias("end")
