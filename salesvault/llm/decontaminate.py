@@ -30,15 +30,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesvault.llm.bit_table import TABLE_BITS, bit_table, marked
 from salesvault.llm.words import word_runs
 from salesvault.plans.storage import stored
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 
-# Log2 of the number of bits in each bit table: 2 MB.
-TABLE_BITS = 24
-
 # Lower-case ASCII letters; ASCII punctuation and control characters become spaces.
 _FOLD = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256)).lower()
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -88,20 +86,6 @@ def item_shingles(items: DataFrame, id_col: str, text_col: str, n: int, threshol
     return rows.mapInPandas(cut, "item_key long, item_id string, shingle string, slot long, size long, signed boolean")
 
 
-def _bit_table(shingles: DataFrame) -> np.ndarray:
-    """The slots in use as a table of bits, put together from at most 2^(TABLE_BITS - 6) words."""
-    words = shingles.groupBy(F.shiftright("slot", 6).alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")
-    ).toPandas()
-    table = np.zeros(1 << (TABLE_BITS - 6), np.int64)
-    table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
-    return table.astype("<i8").view(np.uint8)
-
-
-def _marked(table: np.ndarray, slots: np.ndarray) -> np.ndarray:
-    return (table[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
-
-
 def find_leaks(
     docs: DataFrame,
     items: DataFrame,
@@ -121,8 +105,8 @@ def find_leaks(
     """
     shingles = stored(item_shingles(items, item_id, text_col, shingle_words, threshold), "item_shingles")
     context = docs.sparkSession.sparkContext
-    signed = context.broadcast(_bit_table(shingles.where("signed")))
-    every = context.broadcast(_bit_table(shingles))
+    signed = context.broadcast(bit_table(shingles.where("signed")))
+    every = context.broadcast(bit_table(shingles))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -131,9 +115,9 @@ def find_leaks(
                 candidate, found = False, set()
                 for words in word_runs(_folded(text), shingle_words):
                     slots = _slots(words, shingle_words)
-                    hits = np.flatnonzero(_marked(every.value, slots))
+                    hits = np.flatnonzero(marked(every.value, slots))
                     if len(hits):
-                        candidate = candidate or bool(_marked(signed.value, slots[hits]).any())
+                        candidate = candidate or bool(marked(signed.value, slots[hits]).any())
                         found |= {b" ".join(words[i : i + shingle_words]) for i in hits.tolist()}
                 if candidate:
                     out += zip(repeat(key), repeat(doc), (s.decode("utf-8", "replace") for s in found))

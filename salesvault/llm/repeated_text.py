@@ -17,8 +17,11 @@ surroundings, which hold all stretches it stands for:
 * if no other anchor has the same gram, none of its stretches is repeated;
 * if another has the same surroundings, all of them are;
 * only where the gram is repeated in other surroundings, at the ends of a
-  repeated passage, are stretches hashed and ordered one by one, and of anchors
-  with equal surroundings only the first takes part.
+  repeated passage, are stretches ordered one by one, and of anchors with equal
+  surroundings only the first takes part.  Even there, ``BLOCK`` neighbouring
+  stretches first travel as one: a hash of the bytes they share, and the few
+  bytes on either side that tell them apart.  Blocks whose shared bytes occur
+  once are done.
 
 Matching is by 64-bit hashes.  Long texts are read in pieces.
 """
@@ -34,12 +37,16 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesvault.llm.bit_table import may_hold
 from salesvault.plans.storage import stored
 
 LENGTH = 400
 
 # Bytes of a text that are hashed at a time.
 PIECE = 1 << 20
+# Neighbouring stretches that travel together.
+BLOCK = 16
+
 _PLACE = np.uint64((1 << 21) - 1)
 _BASE = 0x9E3779B97F4A7C15
 
@@ -109,14 +116,66 @@ def covered(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return joined
 
 
+def anchor_blocks(data: bytes, places: np.ndarray, length: int) -> Iterator[pd.DataFrame]:
+    """Blocks of the stretches that hold the anchors at ``places``: ``place, core, sides, first, last``.
+
+    ``core`` hashes the bytes that all stretches of a block share, ``sides``
+    are the bytes before and after, and ``first`` to ``last`` are the
+    stretches that lie within the text.
+    """
+    lead, places = length - _gram(length), np.sort(places)
+    for low in range(0, len(data), PIECE):
+        here = places[np.searchsorted(places, low) : np.searchsorted(places, low + PIECE)]
+        if not len(here):
+            continue
+        start = max(low - length, 0)
+        piece = data[start : low + PIECE + 2 * length]
+        number = np.tile(np.arange(lead // BLOCK + 1), len(here))
+        place = np.repeat(here, lead // BLOCK + 1) - lead + BLOCK * number
+        first, last = np.maximum(-place, 0), np.minimum(BLOCK - 1, len(data) - length - place)
+        number, place, first, last = (x[first <= last] for x in (number, place, first, last))
+        core = _Hashes(piece).of(place + BLOCK - 1 - start, place + length - start) + number.astype(np.uint64)
+        padded = np.frombuffer(bytes(BLOCK) + piece + bytes(BLOCK), np.uint8)
+        side = (place - start + BLOCK)[:, None] + np.arange(BLOCK - 1)
+        sides = np.concatenate([padded[side], padded[np.minimum(side + length, len(padded) - 1)]], axis=1)
+        yield pd.DataFrame({"place": place, "core": core.view(np.int64), "sides": [s.tobytes() for s in sides], "first": first, "last": last})
+
+
+def block_stretches(blocks: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, place and hash of every stretch in ``blocks``."""
+    up, _, values = _powers()
+    sides = values[np.frombuffer(b"".join(blocks["sides"]), np.uint8).reshape(len(blocks), -1)] * up[1 : 2 * BLOCK - 1]
+    none = np.zeros((len(blocks), 1), np.uint64)
+    before = np.concatenate([np.cumsum(sides[:, BLOCK - 2 :: -1], axis=1, dtype=np.uint64)[:, ::-1], none], axis=1)
+    after = np.concatenate([none, np.cumsum(sides[:, BLOCK - 1 :], axis=1, dtype=np.uint64)], axis=1)
+    turn = np.arange(BLOCK)
+    digest = (blocks["core"].to_numpy().view(np.uint64)[:, None] ^ before + after) * np.uint64(_BASE) + turn.astype(np.uint64)
+    row, at = np.nonzero((turn >= blocks["first"].to_numpy()[:, None]) & (turn <= blocks["last"].to_numpy()[:, None]))
+    return row, blocks["place"].to_numpy()[row] + at, digest[row, at].view(np.int64)
+
+
+def _gathered(frames: Iterator[pd.DataFrame], size: int = 100_000) -> Iterator[pd.DataFrame]:
+    """Small frames joined to frames of about ``size`` rows."""
+    held, n = [], 0
+    for frame in frames:
+        held.append(frame)
+        n += len(frame)
+        if n >= size:
+            yield pd.concat(held)
+            held, n = [], 0
+    if held:
+        yield pd.concat(held)
+
+
 def repeated_spans(rows: DataFrame, length: int = LENGTH, keep_first: bool = True) -> DataFrame:
-    """``id, key, spans``: the repeated stretches of each row of ``id, key, text`` that has any, joined.
+    """``key, spans``: the repeated stretches of each row of ``id, key, text`` that has any.
 
     With ``keep_first``, a stretch's first occurrence (by id, key and place)
     is left out.
     """
-    gram = _gram(length)
+    lead = length - _gram(length)
     order = ["id", "key", "place"] if keep_first else ["key", "place"]
+    position, is_first = F.struct(*order), F.struct(*order) == F.col("first_of")
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -124,24 +183,13 @@ def repeated_spans(rows: DataFrame, length: int = LENGTH, keep_first: bool = Tru
                 for place, grams, around in anchors(text.encode("utf-8", "replace"), length):
                     yield pd.DataFrame({"id": i, "key": key, "place": place, "gram": grams.view(np.int64), "around": around.view(np.int64)})
 
-    def gathered(batches: Iterator[pd.DataFrame], size: int = 200_000) -> Iterator[pd.DataFrame]:
-        held, n = [], 0
-        for frame in find(batches):
-            held.append(frame)
-            n += len(frame)
-            if n >= size:
-                yield pd.concat(held)
-                held, n = [], 0
-        if held:
-            yield pd.concat(held)
-
     schema = "id long, key long, place long, gram long, around long"
-    found = rows.where(F.octet_length("text") >= length).mapInPandas(gathered, schema)
+    found = rows.where(F.octet_length("text") >= length).mapInPandas(lambda batches: _gathered(find(batches)), schema)
     found = stored(found.select(*order, "gram", "around"), "anchors")
-    alike = found.groupBy("gram", "around").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(*order)).alias("first"))
-    grams = found.groupBy("gram").agg(F.count(F.lit(1)).alias("of_gram"), (F.min("around") != F.max("around")).alias("mixed"))
-    alike = alike.join(grams.where("of_gram > 1").drop("of_gram"), "gram")
-    is_first = F.struct(*order) == F.col("first")
+    # Most grams occur once; their anchors go before anything else is looked at.
+    grams = found.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), (F.min("around") != F.max("around")).alias("mixed"))
+    found = stored(found.join(grams.where("n > 1").drop("n"), "gram"), "repeated_anchors")
+    alike = found.groupBy("gram", "around").agg(F.count(F.lit(1)).alias("n"), F.min(position).alias("first_of"))
     judged = found.join(alike, ["gram", "around"]).select(
         "key", "place",
         ((F.col("n") > 1) & (~is_first if keep_first else F.lit(True))).alias("repeated"),
@@ -149,26 +197,30 @@ def repeated_spans(rows: DataFrame, length: int = LENGTH, keep_first: bool = Tru
     )
     judged = stored(judged.where("repeated or open"), "judged_anchors")
 
-    def stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for i, key, text, places in zip(batch["id"], batch["key"], batch["text"], batch["places"]):
-                data = text.encode("utf-8", "replace")
-                for start, end in covered([(max(p - (length - gram), 0), min(p, len(data) - length) + 1) for p in places]):
-                    for first in range(start, end, PIECE):
-                        n = min(PIECE, end - first)
-                        digest = _Hashes(data[first : first + n + length]).of(slice(0, n), slice(length, length + n))
-                        yield pd.DataFrame({"id": i, "key": key, "place": np.arange(first, first + n), "digest": digest.view(np.int64)})
+                for frame in anchor_blocks(text.encode("utf-8", "replace"), np.asarray(places, np.int64), length):
+                    yield frame.assign(id=i, key=key)
+
+    def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            row, place, digest = block_stretches(batch)
+            yield batch[order[:-1]].iloc[row].assign(place=place, digest=digest)
 
     wanted = judged.where("open").groupBy("key").agg(F.collect_set("place").alias("places"))
-    ordered = rows.join(wanted, "key").mapInPandas(stretches, "id long, key long, place long, digest long")
-    ordered = stored(ordered.select(*order, "digest"), "stretches")
-    tie = [F.count(F.lit(1)).alias("n"), *([F.min(F.struct(*order)).alias("first")] if keep_first else [])]
+    schema = "id long, key long, place long, core long, sides binary, first int, last int"
+    texts = rows.where(may_hold(judged.where("open"), "key")("key")).join(wanted, "key")
+    blocks = stored(texts.mapInPandas(lambda batches: _gathered(cut(batches)), schema).select(*order, "core", "sides", "first", "last"), "blocks")
+    shared = blocks.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    ordered = blocks.join(shared, "core").mapInPandas(spread, ", ".join(f"{c} long" for c in [*order, "digest"]))
+    ordered = stored(ordered, "stretches")
+    tie = [F.count(F.lit(1)).alias("n"), *([F.min(position).alias("first_of")] if keep_first else [])]
     matched = ordered.join(ordered.groupBy("digest").agg(*tie).where("n > 1").drop("n"), "digest")
     if keep_first:
         matched = matched.where(~is_first)
-    # Neighbouring places overlap, so each block of them becomes a few spans before rows are gathered by text.
     spans = judged.where("repeated").select(
-        "key", F.greatest(F.col("place") - (length - gram), F.lit(0)).alias("start"), (F.col("place") + length).alias("end")
+        "key", F.greatest(F.col("place") - lead, F.lit(0)).alias("start"), (F.col("place") + length).alias("end")
     ).unionByName(matched.select("key", F.col("place").alias("start"), (F.col("place") + length).alias("end")))
     return spans.distinct().groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
@@ -201,7 +253,11 @@ def remove_repeated_text(
             frame = pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "spans", "kept"])
             yield frame.assign(doc_id=batch["id"].array)[["doc_id", *frame.columns]]
 
-    found = repeated_spans(rows, length, keep_first)
-    return rows.join(found, "key", "left").select("id", "text", "spans").mapInPandas(
+    found = stored(repeated_spans(rows, length, keep_first), "repeated_spans")
+    # Texts without repeated stretches needn't travel to the join.
+    maybe = may_hold(found, "key")("key")
+    joined = rows.where(maybe).join(found, "key", "left").select("id", "text", "spans")
+    untouched = rows.where(~maybe).select("id", "text", F.lit(None).cast(found.schema["spans"].dataType).alias("spans"))
+    return joined.unionByName(untouched).mapInPandas(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, spans array<struct<start: long, end: long>>, kept binary"
     )
