@@ -20,8 +20,9 @@ surroundings, which hold all stretches it stands for:
   repeated passage, are stretches ordered one by one, and of anchors with equal
   surroundings only the first takes part.  Even there, ``BLOCK`` neighbouring
   stretches first travel as one: a hash of the bytes they share, and the few
-  bytes on either side that tell them apart.  Blocks whose shared bytes occur
-  once are done.
+  bytes on either side that tell them apart.  Blocks are then judged like
+  anchors: done if their shared bytes occur once, repeated if all their bytes
+  do, and taken apart only in between.
 
 Matching is by 64-bit hashes.  Long texts are read in pieces.
 """
@@ -167,6 +168,25 @@ def _gathered(frames: Iterator[pd.DataFrame], size: int = 100_000) -> Iterator[p
         yield pd.concat(held)
 
 
+def _judged(found: DataFrame, part: str, whole: str, order: list[str], keep_first: bool) -> DataFrame:
+    """Rows of ``found`` whose ``part`` occurs again, with ``repeated`` and ``open``.
+
+    ``repeated``: the ``whole`` around the part occurs again (with
+    ``keep_first``, earlier).  ``open``: the part also occurs in another
+    whole, so its stretches have to be compared; the first of equal wholes
+    does that for all.
+    """
+    position = F.struct(*order)
+    # Most parts occur once; their rows go before anything else is looked at.
+    parts = found.groupBy(part).agg(F.count(F.lit(1)).alias("n"), (F.min(whole) != F.max(whole)).alias("mixed"))
+    found = stored(found.join(parts.where("n > 1").drop("n"), part), "found_again")
+    alike = found.groupBy(part, whole).agg(F.count(F.lit(1)).alias("n"), F.min(position).alias("first_of"))
+    is_first = position == F.col("first_of")
+    repeated = (F.col("n") > 1) & (~is_first if keep_first else F.lit(True))
+    is_open = F.col("mixed") & ((F.col("n") == 1) | is_first)
+    return found.join(alike, [part, whole]).where(repeated | is_open).withColumns({"repeated": repeated, "open": is_open})
+
+
 def repeated_spans(rows: DataFrame, length: int = LENGTH, keep_first: bool = True) -> DataFrame:
     """``key, spans``: the repeated stretches of each row of ``id, key, text`` that has any.
 
@@ -175,7 +195,6 @@ def repeated_spans(rows: DataFrame, length: int = LENGTH, keep_first: bool = Tru
     """
     lead = length - _gram(length)
     order = ["id", "key", "place"] if keep_first else ["key", "place"]
-    position, is_first = F.struct(*order), F.struct(*order) == F.col("first_of")
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -186,16 +205,7 @@ def repeated_spans(rows: DataFrame, length: int = LENGTH, keep_first: bool = Tru
     schema = "id long, key long, place long, gram long, around long"
     found = rows.where(F.octet_length("text") >= length).mapInPandas(lambda batches: _gathered(find(batches)), schema)
     found = stored(found.select(*order, "gram", "around"), "anchors")
-    # Most grams occur once; their anchors go before anything else is looked at.
-    grams = found.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), (F.min("around") != F.max("around")).alias("mixed"))
-    found = stored(found.join(grams.where("n > 1").drop("n"), "gram"), "repeated_anchors")
-    alike = found.groupBy("gram", "around").agg(F.count(F.lit(1)).alias("n"), F.min(position).alias("first_of"))
-    judged = found.join(alike, ["gram", "around"]).select(
-        "key", "place",
-        ((F.col("n") > 1) & (~is_first if keep_first else F.lit(True))).alias("repeated"),
-        (F.col("mixed") & ((F.col("n") == 1) | is_first)).alias("open"),
-    )
-    judged = stored(judged.where("repeated or open"), "judged_anchors")
+    judged = stored(_judged(found, "gram", "around", order, keep_first).select("key", "place", "repeated", "open"), "judged_anchors")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -211,17 +221,21 @@ def repeated_spans(rows: DataFrame, length: int = LENGTH, keep_first: bool = Tru
     wanted = judged.where("open").groupBy("key").agg(F.collect_set("place").alias("places"))
     schema = "id long, key long, place long, core long, sides binary, first int, last int"
     texts = rows.where(may_hold(judged.where("open"), "key")("key")).join(wanted, "key")
-    blocks = stored(texts.mapInPandas(lambda batches: _gathered(cut(batches)), schema).select(*order, "core", "sides", "first", "last"), "blocks")
-    shared = blocks.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    ordered = blocks.join(shared, "core").mapInPandas(spread, ", ".join(f"{c} long" for c in [*order, "digest"]))
+    blocks = texts.mapInPandas(lambda batches: _gathered(cut(batches)), schema).withColumn("bytes", F.xxhash64("core", "sides", "first", "last"))
+    blocks = stored(blocks.select(*order, "core", "bytes", "sides", "first", "last"), "blocks")
+    blocks = stored(_judged(blocks, "core", "bytes", order, keep_first).drop("n", "first_of", "mixed", "bytes"), "judged_blocks")
+    ordered = blocks.where("open").mapInPandas(spread, ", ".join(f"{c} long" for c in [*order, "digest"]))
     ordered = stored(ordered, "stretches")
-    tie = [F.count(F.lit(1)).alias("n"), *([F.min(position).alias("first_of")] if keep_first else [])]
+    tie = [F.count(F.lit(1)).alias("n"), *([F.min(F.struct(*order)).alias("first_of")] if keep_first else [])]
     matched = ordered.join(ordered.groupBy("digest").agg(*tie).where("n > 1").drop("n"), "digest")
     if keep_first:
-        matched = matched.where(~is_first)
-    spans = judged.where("repeated").select(
-        "key", F.greatest(F.col("place") - lead, F.lit(0)).alias("start"), (F.col("place") + length).alias("end")
-    ).unionByName(matched.select("key", F.col("place").alias("start"), (F.col("place") + length).alias("end")))
+        matched = matched.where(F.struct(*order) != F.col("first_of"))
+    span = lambda first, last: ("key", first.cast("long").alias("start"), (last + length).cast("long").alias("end"))
+    spans = (
+        judged.where("repeated").select(*span(F.greatest(F.col("place") - lead, F.lit(0)), F.col("place")))
+        .unionByName(blocks.where("repeated").select(*span(F.col("place") + F.col("first"), F.col("place") + F.col("last"))))
+        .unionByName(matched.select(*span(F.col("place"), F.col("place"))))
+    )
     return spans.distinct().groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
