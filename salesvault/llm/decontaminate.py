@@ -73,6 +73,8 @@ def item_shingles(items: DataFrame, id_col: str, text_col: str, n: int, threshol
                 for words in word_runs(_folded(text), n):
                     slots = _slots(words, n)
                     places |= {b" ".join(words[i : i + n]).decode("utf-8", "replace"): int(s) for i, s in enumerate(slots)}
+                if not places:
+                    continue
                 by_hash = sorted(places, key=lambda s: (crc32(s.encode()), s))
                 signed = signature_size(len(places), threshold)
                 yield pd.DataFrame({
