@@ -16,15 +16,15 @@ NULL_MARKERS = ("", "NA", "N/A", "NULL", "NAN", "-")
 
 # A number as the landing accepts it: optional sign, digits, optional point
 # and digits, spaces around allowed; no thousands separators, no exponent.
-NUMBER_PATTERN = r"^ *[+-]?[0-9]+(\.[0-9]+)? *$"
+NUMBER_PATTERN = r"^ *[+-]?[0-9]+(\.[0-9]+)? *\z"
 
 # A phone as the landing accepts it: optional sign and at most 18 digits,
 # so that the value always fits a bigint.
-PHONE_PATTERN = r"^ *[+-]?[0-9]{1,18} *$"
+PHONE_PATTERN = r"^ *[+-]?[0-9]{1,18} *\z"
 
 # Dates come month first (1/13/2025) and now and then in ISO form.
-US_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+US_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Strings in the landing schema hold at most this many characters.
 MAX_TEXT_LENGTH = 100
@@ -84,15 +84,19 @@ def whole_units(c: str | Column) -> Column:
     """Quantity as an int when it is digits optionally followed by ``.0``."""
     t = strip_spaces(c)
     return F.when(
-        t.rlike(r"^[0-9]+(\.0)?$"),
+        t.rlike(r"^[0-9]+(\.0)?\z"),
         F.regexp_extract(t, r"^([0-9]+)", 1).try_cast("int"),
     )
 
 
-def to_amount(c: str | Column, scale_type: str = "decimal(18,2)") -> Column:
-    """Decimal text to an exact decimal, rounding half up to cents."""
+def to_amount(c: str | Column, scale_type: str = "decimal(18,2)", strict: bool = False) -> Column:
+    """Decimal text to an exact decimal, rounding half up to cents.
+
+    A number too large for the type becomes null; with ``strict`` it ends the
+    query with an error instead.
+    """
     t = strip_spaces(c)
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast(scale_type))
+    return F.when(t.rlike(NUMBER_PATTERN), t.cast(scale_type) if strict else t.try_cast(scale_type))
 
 
 def month_start(d: Column) -> Column:

@@ -86,10 +86,10 @@ def amount_mismatch(landed: DataFrame) -> DataFrame:
     """Sales whose total differs from price times quantity by more than half a cent."""
     qty = strip_spaces("quantity")
     considered = landed.where(
-        F.col("price").isNotNull() & F.col("total_amount").isNotNull() & qty.rlike(r"^[0-9]+(\.0)?$")
+        F.col("price").isNotNull() & F.col("total_amount").isNotNull() & qty.rlike(r"^[0-9]+(\.0)?\z")
     )
-    units = F.regexp_extract(qty, r"^([0-9]+)", 1).cast("decimal(20,0)")
-    expected = (F.col("price").cast("decimal(38,10)") * units).cast("decimal(18,2)")
+    units = F.regexp_extract(qty, r"^([0-9]+)", 1).try_cast("decimal(20,0)")
+    expected = (F.col("price").cast("decimal(38,10)") * units).try_cast("decimal(18,2)")
     total = to_amount("total_amount", "decimal(38,10)")
     return (
         considered.select("batch_id", "line_no", "transaction_id", expected.alias("expected"), total.alias("total"))

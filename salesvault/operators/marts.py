@@ -130,8 +130,8 @@ def track_store_customer(fact: DataFrame, sat_store: DataFrame) -> DataFrame:
     """
     month = month_start(parse_sale_date("transaction_date")).cast("timestamp_ntz")
     return (
-        fact.select("hk_store", "hk_customer", month.alias("transaction_month"))
-        .join(sat_store.select("hk_store", "store_name"), "hk_store")
+        fact.select("hk_store", "hk_customer", month.alias("transaction_month")).distinct()
+        .join(sat_store.select("hk_store", "store_name").distinct(), "hk_store")
         .groupBy("store_name", "transaction_month")
         .agg(F.count_distinct("hk_customer").alias("monthly_customer_count"))
         .orderBy(F.asc_nulls_last("store_name"), F.asc_nulls_last("transaction_month"))

@@ -76,13 +76,16 @@ class SatelliteSpec:
 
 
 def stage_value(name: str, dtype: T.DataType) -> Column:
-    """How a stored satellite column is derived from the landed stage column."""
+    """How a stored satellite column is derived from the landed stage column.
+
+    A number that doesn't fit its column stops the load before anything is committed.
+    """
     c = F.col(name)
     if isinstance(dtype, T.DecimalType):
         if name == "price":
             # price lands as double; stored rounded half up to cents
-            return c.try_cast(dtype.simpleString())
-        return to_amount(c, dtype.simpleString())
+            return c.cast(dtype.simpleString())
+        return to_amount(c, dtype.simpleString(), strict=True)
     if isinstance(dtype, T.StringType) and name == "phone":
         return c.cast("string")
     return c

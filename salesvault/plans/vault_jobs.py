@@ -13,6 +13,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from salesvault.functions.hashing import price_text
 from salesvault.operators import estimates as E
 from salesvault.operators import marts as M
 from salesvault.operators import sales_analysis as A
@@ -257,7 +258,9 @@ def load_csv_files(store: VaultStore, raw_lines: DataFrame, start: str = CSV_LOA
         F.lit(17).alias("layout"),
     )
     records = csv_text.land_csv(raw_lines).join(load_files.select("batch_id", "source_file"), "source_file").select(
-        "batch_id", F.col("record_no").alias("line_no"), *[c for c in csv_text.FIELDS]
+        "batch_id", F.col("record_no").alias("line_no"),
+        # as plain decimal text: a double's own text may have an exponent, which no delivered price has
+        *[price_text(c).alias(c) if c == "price" else c for c in csv_text.FIELDS],
     )
     VaultLoader(store).load_files(records, load_files)
     log = store.log().join(load_files.select("batch_id"), "batch_id", "left_semi").select(

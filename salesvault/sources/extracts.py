@@ -32,28 +32,6 @@ FIELDS = (
     "profit",
 )
 
-# Header names of a 17-column extract file, in file order; 15-column files
-# lack the last two.
-HEADER_NAMES = (
-    "TransactionID",
-    "CustomerID",
-    "CustomerName",
-    "Email",
-    "Phone",
-    "ProductID",
-    "ProductName",
-    "Category",
-    "Price",
-    "StoreID",
-    "StoreName",
-    "Location",
-    "Quantity",
-    "TransactionDate",
-    "TotalAmount",
-    "Cost",
-    "Profit",
-)
-
 MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("batch_id", T.LongType()),
@@ -95,17 +73,11 @@ def read_manifest(spark: SparkSession, base: str) -> DataFrame:
 def read_sale_lines(spark: SparkSession, base: str) -> DataFrame:
     """Data lines of the delivered files, every field as delivered text.
 
-    A physical line is identified by ``(batch_id, line_no)``; rows repeating
-    that pair are copies of the same line and are read once.  Copies are
-    rare, so the lines are hash-partitioned on that pair first and
-    de-duplicated after the exchange: no hash table is built before the
-    shuffle, and the exchange serves the de-duplication without a second one.
+    A line occurs once, identified by ``(batch_id, line_no)``.
     """
-    lines = spark.read.schema(LINES_SCHEMA).parquet(_table(base, "sale_extract"))
-    return lines.repartition("batch_id", "line_no").distinct()
+    return spark.read.schema(LINES_SCHEMA).parquet(_table(base, "sale_extract"))
 
 
 def read_raw_csv_lines(spark: SparkSession, base: str) -> DataFrame:
-    """Physical lines of raw CSV files waiting to be landed, each line once."""
-    lines = spark.read.schema(RAW_CSV_SCHEMA).parquet(_table(base, "extract_lines"))
-    return lines.repartition("source_file", "line_no").distinct()
+    """Physical lines of raw CSV files waiting to be landed."""
+    return spark.read.schema(RAW_CSV_SCHEMA).parquet(_table(base, "extract_lines"))
