@@ -6,19 +6,20 @@ either conversation becomes its completion.  Only the assistant's words in a
 completion are trained on, which ``train_from`` and ``train_to`` mark.
 
 The result has one row per rendered turn, so that no conversation has to fit
-in one task; joined in order of ``position``, the rows of a part give its text.
+in one task; joined in order of ``turn``, the rows of a part give its text.
+Texts are compared by their hashes, and move once at most.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
 
 def format_preferences(turns: DataFrame, trained_role: str = "assistant") -> DataFrame:
-    """``pair_id, part, position, role, rendered, train_from, train_to`` for every turn.
+    """``pair_id, part, turn, role, rendered, train_from, train_to`` for every turn.
 
     ``turns`` has ``pair_id, side`` ("chosen" or "rejected"), ``turn, role``
     and ``text``; other columns are ignored, and rows of any other side are
@@ -26,7 +27,7 @@ def format_preferences(turns: DataFrame, trained_role: str = "assistant") -> Dat
     equal conversations is all prompt; a pair with only one side has no
     prompt.  ``train_from`` and ``train_to`` are character offsets in
     ``rendered``, both 0 where nothing is trained.  Null roles and texts render
-    as empty; turns with equal numbers are ordered by role and text, and a
+    as empty.  Turns with equal numbers have no order among themselves, and a
     turn repeated on both sides is still common.
     """
     rows = turns.where(F.col("side").isin("chosen", "rejected")).select(
@@ -34,7 +35,8 @@ def format_preferences(turns: DataFrame, trained_role: str = "assistant") -> Dat
     )
     # A turn number is common when both sides hold the same rows under it, as often.
     on_side = lambda side: F.count_if(F.col("side") == side)
-    unlike = rows.groupBy("pair_id", "turn", "role", "text").agg((on_side("chosen") - on_side("rejected")).alias("more")).where("more != 0")
+    said = F.xxhash64("text").alias("said")
+    unlike = rows.groupBy("pair_id", "turn", "role", said).agg((on_side("chosen") - on_side("rejected")).alias("more")).where("more != 0")
     # Null turn numbers come first, as in the order of turns.
     first = unlike.groupBy(F.col("pair_id").alias("pair")).agg(F.min(F.struct(F.col("turn"))).alias("fork"))
     head = F.concat(F.lit(TURN_START), "role", F.lit("\n"))
@@ -46,9 +48,8 @@ def format_preferences(turns: DataFrame, trained_role: str = "assistant") -> Dat
         .withColumn("part", F.when(common, "prompt").otherwise(F.col("side")))
     )
     trained = (F.col("part") != "prompt") & (F.col("role") == trained_role)
-    order = Window.partitionBy("pair_id", "part").orderBy("turn", "role", "text")
     return parts.select(
-        "pair_id", "part", (F.row_number().over(order) - 1).alias("position"), "role",
+        "pair_id", "part", "turn", "role",
         F.concat(head, body, F.lit("\n")).alias("rendered"),
         F.when(trained, F.length(head)).otherwise(0).alias("train_from"),
         F.when(trained, F.length(head) + F.length(body)).otherwise(0).alias("train_to"),

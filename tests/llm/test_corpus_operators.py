@@ -226,7 +226,7 @@ def test_preferences(spark):
     rows += [(None, "chosen", 0, "user", "a", 0), (2, "chosen", None, None, "b", 0), (2, "rejected", None, None, "b", 0), (3, "other", 0, "user", "c", 0)]
     table = spark.createDataFrame(rows, "pair_id int, side string, turn int, role string, text string, part int")
     found = preference.format_preferences(table).collect()
-    of = lambda pair, part: [r for r in sorted(found, key=lambda r: r.position) if (r.pair_id, r.part) == (pair, part)]
+    of = lambda pair, part: [r for r in sorted(found, key=lambda r: r.turn or 0) if (r.pair_id, r.part) == (pair, part)]
     assert "".join(r.rendered for r in of(1, "prompt")) == "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in turns[:3])
     trained = [r.rendered[r.train_from : r.train_to] for r in [*of(1, "chosen"), *of(1, "rejected")]]
     assert trained == ["so<|im_end|>", "<|im_end|>"] and all(r.train_to == 0 for r in of(1, "prompt"))
