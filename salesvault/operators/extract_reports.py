@@ -46,6 +46,20 @@ def batch_profile(manifest: DataFrame, lines: DataFrame, acceptance: DataFrame)
     )
 
 
+def file_delivery_lag(manifest: DataFrame, lines: DataFrame) -> DataFrame:
+    """Days from the end of each file's sales period to its arrival, and lines per day of lag.
+
+    The lag is negative for a file that came before its period ended; lines
+    per day are null unless the lag is positive.
+    """
+    counts = lines.groupBy("batch_id").agg(F.count(F.lit(1)).alias("lines"))
+    lag = F.date_diff(F.to_date("delivered_at"), F.col("period_end"))
+    return manifest.join(counts, "batch_id", "left").select(
+        "batch_id", "period_end", "delivered_at", lag.alias("lag_days"), F.coalesce("lines", F.lit(0)).alias("lines"),
+        F.when(lag > 0, F.coalesce("lines", F.lit(0)) / lag).alias("lines_per_lag_day"),
+    )
+
+
 def late_rows(manifest: DataFrame, lines: DataFrame) -> DataFrame:
     """Lines dated before the period their file was cut for."""
     d = parse_sale_date("transaction_date")

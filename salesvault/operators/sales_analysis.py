@@ -203,3 +203,31 @@ def basket_size_distribution(link: DataFrame, sat_transaction: DataFrame) -> Dat
         .join(link.select("hk_transaction", "hk_store"), "hk_transaction")
     )
     return sales.groupBy("hk_store", whole_units("quantity").alias("units")).agg(F.count(F.lit(1)).alias("sales"))
+
+
+def customer_lifetime_value(fact: DataFrame, hub_customer: DataFrame) -> DataFrame:
+    """Spend, sales and first and last purchase per customer business key.
+
+    A renamed customer has a hash key per name; their sales count together.
+    Customers without sales are kept, those without business key left out.
+    """
+    known = hub_customer.where(F.col("bk_customer").isNotNull())
+    customers = known.groupBy("bk_customer").agg(
+        F.min("customer_id").alias("customer_id"), F.count(F.lit(1)).alias("hash_keys")
+    )
+    sales = (
+        fact.join(known.select("hk_customer", "bk_customer"), "hk_customer")
+        .select("bk_customer", "transaction_id", "total_amount", "transaction_date")
+        .distinct()
+    )
+    day = parse_sale_date("transaction_date")
+    spend = sales.groupBy("bk_customer").agg(
+        F.count("transaction_id").alias("transaction_count"),
+        F.sum("total_amount").cast("decimal(28,2)").alias("total_spent"),
+        F.min(day).alias("first_purchase"),
+        F.max(day).alias("last_purchase"),
+    )
+    return customers.join(spend, "bk_customer", "left").select(
+        "bk_customer", "customer_id", "hash_keys", F.coalesce("transaction_count", F.lit(0)).alias("transaction_count"),
+        "total_spent", "first_purchase", "last_purchase",
+    )

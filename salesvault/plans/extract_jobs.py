@@ -43,6 +43,11 @@ def batch_profile(spark: SparkSession, base: str) -> DataFrame:
     return R.batch_profile(manifest, lines, L.file_acceptance(lines, manifest))
 
 
+def file_delivery_lag(spark: SparkSession, base: str) -> DataFrame:
+    """Per delivered file: days from the end of its sales period to its arrival."""
+    return R.file_delivery_lag(read_manifest(spark, base), read_sale_lines(spark, base))
+
+
 def late_rows(spark: SparkSession, base: str) -> DataFrame:
     """Sales dated before the period their file was cut for."""
     return R.late_rows(read_manifest(spark, base), read_sale_lines(spark, base))

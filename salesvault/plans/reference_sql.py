@@ -101,6 +101,15 @@ SELECT b.batch_id, b.delivered_at, b.layout, COALESCE(p.lines, 0) AS lines,
 FROM extract_batches b LEFT JOIN per_file p ON p.batch_id = b.batch_id
 """
 
+FILE_DELIVERY_LAG = """
+SELECT b.batch_id, b.period_end, b.delivered_at,
+  CAST(CAST(b.delivered_at AS DATE) - b.period_end AS INTEGER) AS lag_days, count(s.batch_id) AS lines,
+  CASE WHEN CAST(b.delivered_at AS DATE) > b.period_end
+    THEN count(s.batch_id) / CAST(CAST(b.delivered_at AS DATE) - b.period_end AS DOUBLE) END AS lines_per_lag_day
+FROM extract_batches b LEFT JOIN sale_extract s ON s.batch_id = b.batch_id
+GROUP BY b.batch_id, b.period_end, b.delivered_at
+"""
+
 LATE_ROWS = f"""
 WITH raw AS (SELECT DISTINCT ON (batch_id, line_no) * FROM sale_extract),
 d AS (SELECT r.batch_id, r.line_no, r.transaction_id, {SALE_DATE_SQL.format(d='r.transaction_date')} AS sale_date,
@@ -245,6 +254,7 @@ def reference_queries() -> dict[str, str]:
         "landing_rejects": LANDING_REJECTS,
         "null_marker_profile": NULL_MARKER_PROFILE,
         "batch_profile": BATCH_PROFILE,
+        "file_delivery_lag": FILE_DELIVERY_LAG,
         "late_rows": LATE_ROWS,
         "repeated_lines": REPEATED_LINES,
         "resent_transactions": RESENT_TRANSACTIONS,

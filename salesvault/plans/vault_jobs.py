@@ -1,9 +1,13 @@
 """Jobs over the historised vault: loads, tables, marts, analyses and checks.
 
 ``load_vault`` applies every delivered extract file, in delivery order, to a
-vault stored under the session's shared checkpoint folder.  The other jobs
-read that vault; within one Spark application it is loaded once per input
-folder and then shared.
+stored vault.  The other jobs read that vault, after adding the files that were
+delivered since it was last used.
+
+The vault is kept in the folder that the session's setting
+``spark.salesvault.vault`` names, where later applications continue it.
+Without that setting each application has a vault of its own per input folder,
+under the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -42,7 +46,10 @@ MART_NAMES = (
     "fact_customer_behavior",
 )
 
-_LOADED: dict[tuple[str, str], "Vault"] = {}
+VAULT_SETTING = "spark.salesvault.vault"
+
+# Folders of the vaults that belong to one application, by application and input folder.
+_OWN_VAULTS: dict[tuple[str, str], str] = {}
 
 
 class Vault:
@@ -141,11 +148,14 @@ def load_vault(spark: SparkSession, base: str, root: str | None = None, one_file
 
 
 def loaded_vault(spark: SparkSession, base: str) -> Vault:
-    """The vault after loading every delivered file, loaded once per application."""
-    key = (spark.sparkContext.applicationId, base)
-    if key not in _LOADED:
-        _LOADED[key] = Vault(load_vault(spark, base))
-    return _LOADED[key]
+    """The stored vault after adding every delivered file that it lacks."""
+    root = spark.conf.get(VAULT_SETTING, None)
+    if not root:
+        key = (spark.sparkContext.applicationId, base)
+        if key not in _OWN_VAULTS:
+            _OWN_VAULTS[key] = shared_root(spark, "vault")
+        root = _OWN_VAULTS[key]
+    return Vault(load_vault(spark, base, root))
 
 
 def incremental_load(spark: SparkSession, base: str) -> DataFrame:
@@ -494,6 +504,12 @@ def store_name_collisions(spark: SparkSession, base: str) -> DataFrame:
     return V.store_name_collisions(v.table("hub_store"), v.active("sat_store"))
 
 
+def customer_lifetime_value(spark: SparkSession, base: str) -> DataFrame:
+    """Spend and purchase dates of each customer, all names and hash keys together."""
+    v = loaded_vault(spark, base)
+    return A.customer_lifetime_value(v.fact(), v.table("hub_customer"))
+
+
 def customer_identity_clusters(spark: SparkSession, base: str) -> DataFrame:
     v = loaded_vault(spark, base)
     return identity_clusters(v.table("hub_customer"), v.table("sat_customer"))
