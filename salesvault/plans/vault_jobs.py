@@ -107,16 +107,21 @@ class Vault:
         return builders[name]()
 
 
-def publish_marts(spark: SparkSession, vault: Vault, prefix: str = "") -> list[str]:
+def publish_marts(spark: SparkSession, vault: Vault, prefix: str = "", folder: str | None = None) -> list[str]:
     """Register the ten marts as temporary views, each after the views it reads.
 
     Marts that read other marts are defined over the registered views, so
     the published names form the same dependency graph as the definitions.
+    With a ``folder``, each mart is written there under its name, and its view
+    reads what was written.
     """
     def t(name: str) -> DataFrame:
         return spark.table(prefix + name)
 
     def reg(name: str, df: DataFrame) -> None:
+        if folder:
+            df.write.parquet(f"{folder}/{name}")
+            df = spark.read.schema(df.schema).parquet(f"{folder}/{name}")
         df.createOrReplaceTempView(prefix + name)
 
     reg("dim_customer_view", vault.dim_customer())

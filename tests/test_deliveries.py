@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from salesvault.plans import vault_jobs
+from salesvault.plans import vault_jobs, warehouse
 from salesvault.plans.storage import shared_root
 from salesvault.sources.extracts import FIELDS, LINES_SCHEMA, MANIFEST_SCHEMA
 from salesvault.streaming.feed import FileFeed, deliver
@@ -43,6 +43,21 @@ def test_later_deliveries_join_the_stored_vault(spark, tmp_path, monkeypatch):
         spark.conf.unset(vault_jobs.VAULT_SETTING)
 
 
+def test_monthly_runs_continue_one_warehouse(spark, tmp_path, monkeypatch):
+    tables, root = str(tmp_path / "tables"), str(tmp_path / "warehouse")
+    write_tables(spark, tables, [1, 2])
+    monkeypatch.setattr(warehouse, "shared_root", lambda *_: root)
+    runs = warehouse.warehouse_monthly_runs(spark, tables).collect()
+    assert [(r.run_month.month, r.files, r.rejected, r.new_transactions, r.sales, float(r.revenue)) for r in runs] == [
+        (2, 1, 0, 3, 3, 7.5), (3, 1, 0, 3, 6, 15.0)
+    ]
+    store, once = warehouse.VaultStore(spark, root), vault_jobs.loaded_vault(spark, tables)
+    for name in vault_jobs.MART_NAMES:
+        assert sorted(warehouse.stored_mart(store, name).collect()) == sorted(once.mart(name).collect())
+    for name in vault_jobs.VAULT_TABLES:
+        assert sorted(map(str, store.table(name).collect())) == sorted(map(str, once.table(name).collect()))
+
+
 def test_feed_lands_files_in_parts_whole(spark):
     root = shared_root(spark, "feed-test")
     manifest = spark.createDataFrame([batch(b) for b in (1, 2, 3)], MANIFEST_SCHEMA)
