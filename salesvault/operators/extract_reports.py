@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesvault.functions import hashing as H
-from salesvault.functions.text import is_marker, normalise, parse_sale_date, strip_spaces, to_amount
+from salesvault.functions.text import is_marker, normalise, parse_sale_date, strip_spaces, to_amount, unmark
 from salesvault.sources.extracts import FIELDS
 
 ENTITIES = (
@@ -72,6 +72,17 @@ def late_rows(manifest: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def lapsed_customers(lines: DataFrame, before: str) -> DataFrame:
+    """``customer``: normalised ids of customers whose latest dated sale lies before a day."""
+    return (
+        lines.select(normalise(unmark("customer_id")).alias("customer"), parse_sale_date("transaction_date").alias("day"))
+        .where(F.col("customer").isNotNull())
+        .groupBy("customer").agg(F.max("day").alias("last"))
+        .where(F.col("last") < F.lit(before).cast("date"))
+        .select("customer")
+    )
+
+
 def repeated_lines(lines: DataFrame) -> DataFrame:
     """Groups of byte-identical lines within one file (null equal to null)."""
     return (
@@ -116,27 +127,21 @@ def amount_mismatch(landed: DataFrame) -> DataFrame:
     )
 
 
+def _unpivoted(landed: DataFrame, **columns: tuple[str, ...]) -> DataFrame:
+    """Distinct rows of one entity each, from one pass over the lines; ``columns`` maps names to a field per entity."""
+    names = [e for e, _, _ in ENTITIES] + ["transaction"]
+    rows = [F.struct(F.lit(e).alias("entity"), *(F.col(f).alias(c) for c, f in zip(columns, fields)))
+            for e, *fields in zip(names, *columns.values())]
+    return landed.select(F.inline(F.array(*rows))).distinct()
+
+
 def business_keys(landed: DataFrame) -> DataFrame:
-    parts = [
-        landed.where(F.col(c).isNotNull()).select(F.lit(e).alias("entity"), F.col(c).alias("raw_id"))
-        for e, c in (("customer", "customer_id"), ("product", "product_id"), ("store", "store_id"),
-                     ("transaction", "transaction_id"))
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct().withColumn("bk", H.business_key("raw_id"))
+    ids = _unpivoted(landed, raw_id=(*(i for _, i, _ in ENTITIES), "transaction_id"))
+    return ids.where(F.col("raw_id").isNotNull()).withColumn("bk", H.business_key("raw_id"))
 
 
 def _entity_pairs(landed: DataFrame) -> DataFrame:
-    parts = [
-        landed.select(F.lit(e).alias("entity"), F.col(i).alias("raw_id"), F.col(n).alias("raw_name"))
-        for e, i, n in ENTITIES
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+    return _unpivoted(landed, raw_id=tuple(i for _, i, _ in ENTITIES), raw_name=tuple(n for _, _, n in ENTITIES))
 
 
 def entity_hash_keys(landed: DataFrame) -> DataFrame:

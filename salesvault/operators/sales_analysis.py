@@ -10,13 +10,20 @@ however large, is ranked by one task.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesvault.functions.text import month_start, parse_sale_date, whole_units
+from salesvault.functions.text import month_start, normalise, parse_sale_date, whole_units
+from salesvault.plans.storage import stored
 
 TOP_K_BUCKETS = 64
 
+# A revenue forecast looks at so many months, each counting this much of the month after it.
+FORECAST_MONTHS = 12
+FADING = 0.6
+
 
 def dated_sales(fact: DataFrame) -> DataFrame:
     """Sales with a parseable date, plus ``sale_date`` and ``month``."""
@@ -231,3 +238,63 @@ def customer_lifetime_value(fact: DataFrame, hub_customer: DataFrame) -> DataFra
         "bk_customer", "customer_id", "hash_keys", F.coalesce("transaction_count", F.lit(0)).alias("transaction_count"),
         "total_spent", "first_purchase", "last_purchase",
     )
+
+
+def products_bought_together(fact: DataFrame, hub_customer: DataFrame, hub_product: DataFrame) -> DataFrame:
+    """Pairs of products in one customer's basket of a day, with the lift over chance.
+
+    A basket is everything a customer bought on a date, in any store; ids are
+    compared without case and surrounding spaces.
+    """
+    customer, product = normalise("customer_id"), normalise("product_id")
+    bought = stored(
+        dated_sales(fact).select("hk_customer", "hk_product", "sale_date").distinct()
+        .join(hub_customer.select("hk_customer", customer.alias("customer")), "hk_customer")
+        .join(hub_product.select("hk_product", product.alias("product")), "hk_product")
+        .where(F.col("customer").isNotNull() & F.col("product").isNotNull())
+        .select("customer", "sale_date", "product").distinct(),
+        "baskets",
+    )
+    n_baskets = bought.select("customer", "sale_date").distinct().count()
+    with_product = bought.groupBy("product").agg(F.count(F.lit(1)).alias("n"))
+    pairs = (
+        bought.withColumnRenamed("product", "product_a")
+        .join(bought.withColumnRenamed("product", "product_b"), ["customer", "sale_date"])
+        .where(F.col("product_a") < F.col("product_b"))
+        .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("baskets"))
+    )
+    lift = F.col("baskets").cast("double") * F.lit(n_baskets) / (F.col("n_a").cast("double") * F.col("n_b"))
+    return (
+        pairs.join(with_product.select(F.col("product").alias("product_a"), F.col("n").alias("n_a")), "product_a")
+        .join(with_product.select(F.col("product").alias("product_b"), F.col("n").alias("n_b")), "product_b")
+        .select("product_a", "product_b", "baskets", lift.alias("lift"))
+    )
+
+
+def store_revenue_forecast(fact: DataFrame, last_month: date, months: int = 3) -> DataFrame:
+    """Expected monthly revenue per store for the ``months`` after ``last_month``, the last complete one.
+
+    The expectation is the mean of the store's last ``FORECAST_MONTHS`` months,
+    each month back counting ``FADING`` times as much as the next; months
+    before a store's first sale don't count, months without sales count as 0.
+    ``usual_error`` is how far the same forecast, made ``months`` earlier, was
+    off on average; null for stores that had no sales then.
+    """
+    age = F.lit(last_month.year * 12 + last_month.month) - F.year("month") * 12 - F.month("month")
+    sales = dated_sales(fact).withColumn("age", age).where("age >= 0")
+    back = range(FORECAST_MONTHS + months)
+    in_month = [F.coalesce(F.sum(F.when(F.col("age") == k, F.col("total_amount"))), F.lit(0)).cast("double").alias(f"m{k}") for k in back]
+    stores = sales.groupBy("hk_store").agg(F.max("age").alias("oldest"), *in_month)
+
+    def expected(skip: int) -> Column:
+        """The forecast as made ``skip`` months before ``last_month``'s end."""
+        weights = [F.when(F.col("oldest") >= k + skip, FADING**k).otherwise(0.0) for k in range(FORECAST_MONTHS)]
+        total = sum((w * F.col(f"m{k + skip}") for k, w in enumerate(weights)), F.lit(0.0))
+        return total / F.nullif(sum(weights, F.lit(0.0)), F.lit(0.0))
+
+    error = sum((F.abs(F.col(f"m{k}") - F.col("then")) for k in range(months)), F.lit(0.0)) / months
+    ahead = F.explode(F.sequence(F.lit(1), F.lit(months)))
+    return stores.select("*", expected(0).alias("now"), expected(months).alias("then"), ahead.alias("ahead")).select(
+        "hk_store", F.add_months(F.lit(last_month), F.col("ahead")).alias("month"),
+        F.col("now").cast("decimal(28,2)").alias("expected_revenue"), error.cast("decimal(28,2)").alias("usual_error"),
+    )

@@ -94,6 +94,67 @@ def fact_transaction_as_of(link: DataFrame, sat_transaction: DataFrame, at: str)
     )
 
 
+def _smallest(*columns: str) -> Column:
+    """The smallest row of a group, compared column by column with nulls last."""
+    order = [c for name in columns for c in (F.col(name).isNull().alias(f"no_{name}"), F.col(name))]
+    return F.min(F.struct(*order))
+
+
+def sales_as_recorded(fact: DataFrame, link: DataFrame, sat_customer: DataFrame, sat_product: DataFrame,
+                      sat_store: DataFrame) -> DataFrame:
+    """Every row of the fact with the attributes in force when the sale was loaded.
+
+    Versions are looked up once per key and load time, not once per sale, so a
+    busy store costs no more than a quiet one.  Of several versions in force
+    the smallest counts.
+    """
+    sales = fact.select("transaction_id", "hk_transaction", "hk_customer", "hk_product", "hk_store", "total_amount").join(
+        link.select("hk_transaction", F.col("load_date").alias("recorded_at")), "hk_transaction")
+    attributes = []
+    for key, sat, names in (
+        ("hk_customer", sat_customer, ("customer_name",)),
+        ("hk_product", sat_product, ("product_name", "category", "price")),
+        ("hk_store", sat_store, ("store_name", "location")),
+    ):
+        asked = sales.select(key, "recorded_at").distinct()
+        found = valid_at(sat.join(asked, key), F.col("recorded_at")).groupBy(key, "recorded_at").agg(
+            _smallest(*names).alias(f"of_{key}"))
+        sales = sales.join(found, [key, "recorded_at"], "left")
+        attributes += [F.col(f"of_{key}")[name].alias(name) for name in names]
+    return sales.select("transaction_id", "hk_transaction", "recorded_at", *attributes, "total_amount")
+
+
+def product_price_changes(hub_product: DataFrame, sat_product: DataFrame, link: DataFrame,
+                          sat_transaction: DataFrame) -> DataFrame:
+    """Each instant at which a product's price changes, and the active sales at both prices.
+
+    The price at an instant is the lowest one in force; while none is known,
+    the last one stands.
+    """
+    priced = sat_product.where(F.col("price").isNotNull()).select("hk_product", "price", "load_date", "end_date").distinct()
+    # a price can only change where a version starts or ends
+    instants = priced.select("hk_product", F.explode(F.array("load_date", "end_date")).alias("changed_at")).where(
+        F.col("changed_at").isNotNull()).distinct()
+    prices = valid_at(priced.join(instants, "hk_product"), F.col("changed_at")).groupBy("hk_product", "changed_at").agg(
+        F.min("price").alias("new_price"))
+    before = F.lag("new_price").over(Window.partitionBy("hk_product").orderBy("changed_at"))
+    changes = prices.withColumn("old_price", before).where(F.col("old_price") != F.col("new_price"))
+    sold = (
+        sat_transaction.where(F.col("is_actived")).select("hk_transaction", "price")
+        .join(link.select("hk_transaction", "hk_product"), "hk_transaction")
+        .groupBy("hk_product", "price").agg(F.count(F.lit(1)).alias("sales"))
+    )
+    for side in ("old_price", "new_price"):
+        at_price = sold.select("hk_product", F.col("price").alias("at"), F.col("sales").alias(f"{side}_sales"))
+        changes = changes.join(at_price.withColumnRenamed("hk_product", "of"),
+                               (F.col("hk_product") == F.col("of")) & (F.col(side) == F.col("at")), "left").drop("of", "at")
+    return changes.join(hub_product.select("hk_product", "product_id"), "hk_product", "left").select(
+        "hk_product", "product_id", "changed_at", "old_price", "new_price",
+        F.coalesce("old_price_sales", F.lit(0)).alias("old_price_sales"),
+        F.coalesce("new_price_sales", F.lit(0)).alias("new_price_sales"),
+    )
+
+
 def duplicate_entity_keys(hubs: dict[str, DataFrame]) -> DataFrame:
     """Business keys held by several hub rows (renames), per entity."""
     parts = []

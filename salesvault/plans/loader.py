@@ -49,13 +49,15 @@ def checked_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def file_status(checked: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+def file_status(checked: DataFrame, files: DataFrame, by_line: bool = False) -> tuple[DataFrame, DataFrame]:
     """Landed rows of accepted files, and each file's status and line count.
 
     ``checked`` is the output of :func:`checked_lines`.  Status is
     ``rejected`` (an invalid line), ``empty`` (accepted, no lines) or
-    ``loaded``.
+    ``loaded``.  With ``by_line`` no file is rejected: its valid lines land.
     """
+    if by_line:
+        checked = checked.where(F.col("failed_field").isNull())
     per_file = checked.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.max(F.col("failed_field").isNotNull()).alias("has_invalid"),
@@ -73,8 +75,11 @@ def file_status(checked: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFr
 
 
 class VaultLoader:
-    def __init__(self, store: VaultStore):
+    """Loads files into ``store``; with ``by_line``, an invalid line stays out alone instead of with its file."""
+
+    def __init__(self, store: VaultStore, by_line: bool = False):
         self.store = store
+        self.by_line = by_line
         self.spark = store.spark
 
     def load_files(self, lines: DataFrame, files: DataFrame, one_file_per_commit: bool = False,
@@ -115,7 +120,7 @@ class VaultLoader:
         seq, commit_id = store.new_commit(before)
         lines = lines.join(files.select("batch_id"), "batch_id", "left_semi")
         checked_path = store.write_part(checked_lines(lines, files), "landing", commit_id)
-        landed, status = file_status(self.spark.read.parquet(checked_path), files)
+        landed, status = file_status(self.spark.read.parquet(checked_path), files, self.by_line)
         status_path = store.write_part(status, "file_status", commit_id)
         status = self.spark.read.parquet(status_path)
 

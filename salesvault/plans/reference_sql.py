@@ -247,6 +247,58 @@ SELECT bk_transaction, hk_transaction, hk_customer, hk_product, hk_store, load_d
 """
 
 
+# Reports over the vault: these statements read the vault's tables and the sales fact.
+SALES_AS_RECORDED = """
+SELECT f.transaction_id, f.hk_transaction, l.load_date AS recorded_at,
+  (SELECT s.customer_name FROM sat_customer s WHERE s.hk_customer = f.hk_customer AND s.load_date <= l.load_date
+     AND (s.end_date IS NULL OR s.end_date > l.load_date) ORDER BY 1 NULLS LAST LIMIT 1) AS customer_name,
+  p.product_name, p.category, p.price, t.store_name, t.location, f.total_amount
+FROM fact_transaction_view f JOIN link_transaction l ON l.hk_transaction = f.hk_transaction
+LEFT JOIN LATERAL (SELECT * FROM sat_product s WHERE s.hk_product = f.hk_product AND s.load_date <= l.load_date
+  AND (s.end_date IS NULL OR s.end_date > l.load_date)
+  ORDER BY product_name NULLS LAST, category NULLS LAST, price NULLS LAST LIMIT 1) p ON true
+LEFT JOIN LATERAL (SELECT * FROM sat_store s WHERE s.hk_store = f.hk_store AND s.load_date <= l.load_date
+  AND (s.end_date IS NULL OR s.end_date > l.load_date)
+  ORDER BY store_name NULLS LAST, location NULLS LAST LIMIT 1) t ON true
+"""
+
+PRODUCT_PRICE_CHANGES = """
+WITH instants AS (SELECT hk_product, load_date AS t FROM sat_product UNION SELECT hk_product, end_date FROM sat_product WHERE end_date IS NOT NULL),
+prices AS (
+  SELECT i.hk_product, i.t, (SELECT min(s.price) FROM sat_product s WHERE s.hk_product = i.hk_product AND s.load_date <= i.t
+    AND (s.end_date IS NULL OR s.end_date > i.t)) AS price
+  FROM instants i
+),
+steps AS (
+  SELECT hk_product, t, last_value(price IGNORE NULLS) OVER past AS now,
+    last_value(price IGNORE NULLS) OVER (PARTITION BY hk_product ORDER BY t ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+  FROM prices WINDOW past AS (PARTITION BY hk_product ORDER BY t)
+),
+sold AS (SELECT l.hk_product, s.price FROM sat_transaction s JOIN link_transaction l ON l.hk_transaction = s.hk_transaction WHERE s.is_actived)
+SELECT hk_product, (SELECT h.product_id FROM hub_product h WHERE h.hk_product = steps.hk_product) AS product_id,
+  t AS changed_at, before AS old_price, now AS new_price,
+  (SELECT count(*) FROM sold WHERE sold.hk_product = steps.hk_product AND sold.price = before) AS old_price_sales,
+  (SELECT count(*) FROM sold WHERE sold.hk_product = steps.hk_product AND sold.price = now) AS new_price_sales
+FROM steps WHERE before <> now
+"""
+
+PRODUCTS_BOUGHT_TOGETHER = f"""
+WITH sales AS (
+  SELECT DISTINCT lower(trim(c.customer_id)) AS customer, lower(trim(p.product_id)) AS product,
+    {SALE_DATE_SQL.format(d='f.transaction_date')} AS day
+  FROM fact_transaction_view f JOIN hub_customer c ON c.hk_customer = f.hk_customer JOIN hub_product p ON p.hk_product = f.hk_product
+),
+baskets AS (SELECT customer, day, list(product) AS products FROM sales
+  WHERE customer IS NOT NULL AND product IS NOT NULL AND day IS NOT NULL GROUP BY ALL),
+items AS (SELECT customer, day, unnest(products) AS product FROM baskets),
+pairs AS (SELECT a.product AS product_a, b.product AS product_b, count(*) AS baskets
+  FROM items a JOIN items b ON a.customer = b.customer AND a.day = b.day AND a.product < b.product GROUP BY ALL)
+SELECT *, baskets * (SELECT count(*) FROM baskets)
+  / CAST((SELECT count(*) FROM items WHERE product = product_a) * (SELECT count(*) FROM items WHERE product = product_b) AS DOUBLE) AS lift
+FROM pairs
+"""
+
+
 def reference_queries() -> dict[str, str]:
     """Reference SQL by job name."""
     return {

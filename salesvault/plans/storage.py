@@ -77,6 +77,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def entries(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """What was appended to the list at ``path`` so far; nothing if it doesn't exist yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 class VaultStore:
     """Versioned Parquet storage of the eight vault tables under one root.
 
@@ -104,12 +114,7 @@ class VaultStore:
 
     # ---- the load log -------------------------------------------------
     def own_log(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.path("_log"))
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return self.spark.createDataFrame([], LOG_SCHEMA)
+        return entries(self.spark, self.path("_log"), LOG_SCHEMA)
 
     def log(self) -> DataFrame:
         own = self.own_log()
@@ -161,6 +166,10 @@ class VaultStore:
         """``batch_id`` of every file recorded in the log."""
         return self.log().select("batch_id").distinct()
 
+    def loads(self) -> list[str]:
+        """Ids of the commits that loaded files, in order."""
+        return [c for _, c in self.commits() if c not in self.compactions()]
+
     def new_commit(self, done: list[tuple[int, str]] | None = None) -> tuple[int, str]:
         done = self.commits() if done is None else done
         seq = (done[-1][0] if done else 0) + 1

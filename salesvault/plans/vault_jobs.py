@@ -12,7 +12,7 @@ under the shared checkpoint folder.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -337,32 +337,36 @@ def vault_integrity_check(spark: SparkSession, base: str) -> DataFrame:
     return V.vault_integrity_check(hubs, link, sats, parents)
 
 
+def sales_after_files(v: Vault) -> DataFrame:
+    """``batch_id, sales_after``: rows of the sales fact right after each file in the log."""
+    order = Window.orderBy("load_ts", "file_seq").rowsBetween(Window.unboundedPreceding, 0)
+    sat = v.table_with_batches("sat_transaction")
+    moves = F.inline(F.array(
+        F.struct(F.col("load_batch").alias("batch_id"), F.lit(1).alias("delta")),
+        F.struct(F.col("close_batch").alias("batch_id"), F.lit(-1).alias("delta")),
+    ))
+    deltas = sat.select(moves).groupBy("batch_id").agg(F.sum("delta").alias("delta"))
+    # one row per file
+    files = v.store.log().where(F.col("batch_id").isNotNull()).select("batch_id", "load_ts", "file_seq").distinct()
+    return files.join(deltas, "batch_id", "left").select(
+        "batch_id", F.sum(F.coalesce("delta", F.lit(0))).over(order).alias("sales_after"))
+
+
 def load_audit_trail(spark: SparkSession, base: str) -> DataFrame:
     """Per loaded file: lines landed, new keys brought, and sales served after it."""
     v = loaded_vault(spark, base)
     log = v.store.log().where(F.col("status").isin("loaded", "empty"))
-    per_file = log.groupBy("batch_id", "load_ts", "file_seq").pivot(
+    per_file = log.groupBy("batch_id", "load_ts").pivot(
         "table_name", ["hub_customer", "hub_product", "hub_store", "link_transaction"]
     ).agg(F.sum("rows_inserted"))
     lines = v.store.file_status(v.commits).select("batch_id", "lines")
-    order = Window.orderBy("load_ts", "file_seq")
-    files = per_file.withColumn("pos", F.dense_rank().over(order))
-    pos = files.select("batch_id", "pos")
-    sat = v.table_with_batches("sat_transaction")
-    opened = sat.join(pos.withColumnRenamed("batch_id", "load_batch"), "load_batch").groupBy("pos").agg(
-        F.count(F.lit(1)).alias("delta"))
-    closed = sat.join(pos.withColumnRenamed("batch_id", "close_batch"), "close_batch").groupBy("pos").agg(
-        (-F.count(F.lit(1))).alias("delta"))
-    deltas = opened.unionByName(closed).groupBy("pos").agg(F.sum("delta").alias("delta"))
-    running = files.join(deltas, "pos", "left").withColumn(
-        "facts_after", F.sum(F.coalesce("delta", F.lit(0))).over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    return running.join(lines, "batch_id", "left").select(
+    return per_file.join(sales_after_files(v), "batch_id").join(lines, "batch_id", "left").select(
         "batch_id", "load_ts", F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
         F.coalesce("hub_customer", F.lit(0)).cast("bigint").alias("new_customers"),
         F.coalesce("hub_product", F.lit(0)).cast("bigint").alias("new_products"),
         F.coalesce("hub_store", F.lit(0)).cast("bigint").alias("new_stores"),
         F.coalesce("link_transaction", F.lit(0)).cast("bigint").alias("new_transactions"),
-        F.col("facts_after").cast("bigint").alias("facts_after"),
+        F.col("sales_after").alias("facts_after"),
     )
 
 
@@ -515,6 +519,33 @@ def customer_lifetime_value(spark: SparkSession, base: str) -> DataFrame:
     return A.customer_lifetime_value(v.fact(), v.table("hub_customer"))
 
 
+def sales_as_recorded(spark: SparkSession, base: str) -> DataFrame:
+    """Each sale with the names, price and location on record when it was loaded."""
+    v = loaded_vault(spark, base)
+    return V.sales_as_recorded(
+        v.fact(), v.table("link_transaction"), v.table("sat_customer"), v.table("sat_product"), v.table("sat_store"))
+
+
+def product_price_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Each change of a product's price, with the sales made at the old and the new price."""
+    v = loaded_vault(spark, base)
+    return V.product_price_changes(
+        v.table("hub_product"), v.table("sat_product"), v.table("link_transaction"), v.active("sat_transaction"))
+
+
+def products_bought_together(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of products that customers buy on the same day, and how much more often than chance."""
+    v = loaded_vault(spark, base)
+    return A.products_bought_together(v.fact(), v.table("hub_customer"), v.table("hub_product"))
+
+
+def store_revenue_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Expected revenue of each store in the three months after the last one that the files cover whole."""
+    covered = read_manifest(spark, base).agg(F.max("period_end")).first()[0] or date.today()
+    last_month = (covered + timedelta(days=1)).replace(day=1) - timedelta(days=1)
+    return A.store_revenue_forecast(loaded_vault(spark, base).fact(), last_month.replace(day=1))
+
+
 def customer_identity_clusters(spark: SparkSession, base: str) -> DataFrame:
     v = loaded_vault(spark, base)
     return identity_clusters(v.table("hub_customer"), v.table("sat_customer"))
