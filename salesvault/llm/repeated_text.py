@@ -175,12 +175,16 @@ def _judged(found: DataFrame, part: str, whole: str, order: list[str], keep_firs
     ``keep_first``, earlier).  ``open``: the part also occurs in another
     whole, so its stretches have to be compared; the first of equal wholes
     does that for all.
+
+    Counts are written before they are joined: only then can adaptive
+    execution split the rows of a part that occurs very often.
     """
     position = F.struct(*order)
     # Most parts occur once; their rows go before anything else is looked at.
     parts = found.groupBy(part).agg(F.count(F.lit(1)).alias("n"), (F.min(whole) != F.max(whole)).alias("mixed"))
-    found = stored(found.join(parts.where("n > 1").drop("n"), part), "found_again")
-    alike = found.groupBy(part, whole).agg(F.count(F.lit(1)).alias("n"), F.min(position).alias("first_of"))
+    parts = stored(parts.where("n > 1").drop("n"), "parts_again")
+    found = stored(found.join(parts, part), "found_again")
+    alike = stored(found.groupBy(part, whole).agg(F.count(F.lit(1)).alias("n"), F.min(position).alias("first_of")), "alike")
     is_first = position == F.col("first_of")
     repeated = (F.col("n") > 1) & (~is_first if keep_first else F.lit(True))
     is_open = F.col("mixed") & ((F.col("n") == 1) | is_first)
@@ -227,7 +231,7 @@ def repeated_spans(rows: DataFrame, length: int = LENGTH, keep_first: bool = Tru
     ordered = blocks.where("open").mapInPandas(spread, ", ".join(f"{c} long" for c in [*order, "digest"]))
     ordered = stored(ordered, "stretches")
     tie = [F.count(F.lit(1)).alias("n"), *([F.min(F.struct(*order)).alias("first_of")] if keep_first else [])]
-    matched = ordered.join(ordered.groupBy("digest").agg(*tie).where("n > 1").drop("n"), "digest")
+    matched = ordered.join(stored(ordered.groupBy("digest").agg(*tie).where("n > 1").drop("n"), "ties"), "digest")
     if keep_first:
         matched = matched.where(F.struct(*order) != F.col("first_of"))
     span = lambda first, last: ("key", first.cast("long").alias("start"), (last + length).cast("long").alias("end"))
