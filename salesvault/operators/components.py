@@ -7,10 +7,10 @@ What remains links every node straight to the smallest node of its component.
 The number of rounds grows with the logarithm of the longest path, so a chain
 of a thousand nodes settles in a handful of rounds.
 
-Each rewrite is one partial aggregate (a node's smallest neighbour) and one
-equi-join, which adaptive execution splits when one node has very many links.
-Every round is written to the shared checkpoint folder, so a lost executor
-repeats one round at most.
+Each rewrite is one partial aggregate (a node's smallest neighbour), which is
+written, and one equi-join with it.  Two written sides let adaptive execution
+split the join when one node has very many links.  Each rewrite is written to
+the shared checkpoint folder too, so a lost executor repeats one at most.
 """
 
 from __future__ import annotations
@@ -23,13 +23,13 @@ from salesvault.plans.storage import stored
 
 def _large_star(links: DataFrame) -> DataFrame:
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    smallest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    smallest = stored(both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")), "smallest")
     return both.where(F.col("b") > F.col("a")).join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """``links`` hold the larger node in ``a``."""
-    smallest = links.groupBy("a").agg(F.min("b").alias("m"))
+    smallest = stored(links.groupBy("a").agg(F.min("b").alias("m")), "smallest")
     moved = links.join(smallest, "a").where(F.col("b") != F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))
     return smallest.select("a", F.col("m").alias("b")).unionByName(moved).distinct()
 
@@ -53,4 +53,4 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
                 current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
             )
         seen = state
-        current = stored(_small_star(_large_star(current)), "links")
+        current = stored(_small_star(stored(_large_star(current), "links")), "links")
