@@ -4,7 +4,8 @@ Each source gets a repetition rate: its share of the wanted amount of text
 over the text it has.  A document's number of copies is drawn from a Poisson
 distribution with that mean, by inverting the distribution at a number hashed
 from the document, so a rerun draws the same copies without any shared state.
-Copies are then shuffled over the whole corpus.
+A high rate is split over several such draws, whose sum has the same
+distribution.  Copies are then shuffled over the whole corpus.
 """
 
 from __future__ import annotations
@@ -13,11 +14,14 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Highest mean number of copies; a source too small for its share falls short of it.
-MAX_RATE = 16.0
+# Highest mean of a single draw, which keeps the inverted distributions short.
+DRAW_RATE = 16.0
+
+# Copies are numbered in blocks of this size, so that no array grows with a document's copies.
+BLOCK = 1024
 
 # Up to so many sources are sent to every executor (a few MB); more are joined by shuffling.
 BROADCAST_SOURCES = 10_000
@@ -32,25 +36,31 @@ def poisson_cdf(rate: float) -> np.ndarray:
 
 
 def source_rates(
-    docs: DataFrame, weights: Mapping[str, float] | None, source_col: str, text_col: str, max_rate: float
+    docs: DataFrame, weights: Mapping[str, float] | None, source_col: str, text_col: str, max_rate: float | None
 ) -> DataFrame:
-    """``source, rate, cdf`` for each source (null is a source of its own)."""
+    """``source, rate, draws, cdf`` for each source (null is a source of its own).
+
+    ``cdf`` belongs to one of ``draws`` equal parts of the rate.
+    """
+    n_bytes = F.coalesce(F.octet_length(text_col), F.lit(0))
     sizes = docs.groupBy(F.col(source_col).cast("string").alias("source")).agg(
-        F.sum(F.coalesce(F.octet_length(text_col), F.lit(0)) + 1).alias("size")
+        F.sum(n_bytes + 1).alias("size"), (F.max(n_bytes) > 0).alias("has_text")
     )
     weight = F.lit(1.0)
     if weights:
         weight = F.coalesce(F.create_map(*(F.lit(x) for pair in weights.items() for x in pair))[F.coalesce("source", F.lit(""))], weight)
-    sizes = sizes.withColumn("weight", weight)
+    sizes = sizes.withColumn("weight", F.when(F.col("has_text"), weight).otherwise(0.0))
     totals = sizes.agg(F.sum("size").alias("size"), F.sum("weight").alias("weight")).first()
     rate = F.col("weight") / F.lit(float(totals["weight"] or 1)) * F.lit(float(totals["size"] or 0)) / F.col("size")
+    rate = F.when(F.col("has_text"), rate if max_rate is None else F.least(rate, F.lit(max_rate))).otherwise(1.0)
 
     def invert(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch.assign(cdf=[poisson_cdf(r) for r in batch["rate"]])
+            draws = np.maximum(np.ceil(batch["rate"] / DRAW_RATE), 1).astype("int64")
+            yield batch.assign(draws=draws, cdf=[poisson_cdf(r) for r in batch["rate"] / draws])
 
-    return sizes.select("source", F.least(rate, F.lit(max_rate)).alias("rate")).mapInPandas(
-        invert, "source string, rate double, cdf array<double>"
+    return sizes.select("source", rate.alias("rate")).mapInPandas(
+        invert, "source string, rate double, draws long, cdf array<double>"
     )
 
 
@@ -60,7 +70,7 @@ def mix_sources(
     id_col: str = "doc_id",
     source_col: str = "source",
     text_col: str = "text",
-    max_rate: float = MAX_RATE,
+    max_rate: float | None = None,
     seed: int = 0,
 ) -> DataFrame:
     """Documents repeated to the target weights, in random order, with a column ``copy`` from 1.
@@ -69,22 +79,34 @@ def mix_sources(
     a source that it doesn't name has weight 1, so without weights all
     sources get the same share.  The mixture is about as large as ``docs``.
     Documents drawn zero times are left out.  Null sources count as one
-    source; equal rows get equal numbers of copies.  A column named ``copy``
-    is replaced.
+    source; equal rows get equal numbers of copies.  A source without any
+    text has no share, and its documents are drawn once on average.  With
+    ``max_rate``, documents are repeated so often at most on average, and
+    sources that need more fall short.  A column named ``copy`` is replaced.
     """
     rates = source_rates(docs, weights, source_col, text_col, max_rate)
     if docs.select(source_col).distinct().limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES:
         rates = F.broadcast(rates)
-    # 53 random bits as a number from 0 to 1.
-    drawn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_col, text_col), 11) / F.lit(float(1 << 53))
-    rows = docs.select(F.struct("*").alias("row"), F.col(source_col).cast("string").alias("of"), drawn.alias("drawn"))
-    copies = F.size(F.filter("cdf", lambda p: p <= F.col("drawn")))
+    rows = docs.select(
+        F.struct("*").alias("row"), F.col(source_col).cast("string").alias("of"), F.xxhash64(F.lit(seed), id_col, text_col).alias("key")
+    )
+
+    def drawn(draw: Column) -> Column:
+        # 53 random bits as a number from 0 to 1.
+        at = F.shiftrightunsigned(F.when(draw == 1, F.col("key")).otherwise(F.xxhash64("key", draw)), 11) / F.lit(float(1 << 53))
+        return F.size(F.filter("cdf", lambda p: p <= at)).cast("long")
+
+    more = F.aggregate(F.sequence(F.lit(2).cast("long"), "draws"), F.lit(0).cast("long"), lambda n, draw: n + drawn(draw))
+    copies = drawn(F.lit(1)) + F.when(F.col("draws") > 1, more).otherwise(0)
+    first = F.explode(F.sequence(F.lit(1).cast("long"), "copies", F.lit(BLOCK).cast("long")))
+    last = F.least(F.col("first") + BLOCK - 1, "copies")
     repeated = (
         rows.join(rates, F.col("of").eqNullSafe(F.col("source")))
-        .select("row", "drawn", copies.alias("copies"))
+        .select("row", "key", copies.alias("copies"))
         .where("copies > 0")
-        .select("row", "drawn", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
-        .withColumn("place", F.xxhash64(F.lit(seed + 1), "drawn", "copy"))
+        .select("row", "key", "copies", first.alias("first"))
+        .select("row", "key", F.explode(F.sequence("first", last)).alias("copy"))
+        .withColumn("place", F.xxhash64(F.lit(seed + 1), "key", "copy"))
     )
     kept = [F.col("row")[c].alias(c) for c in docs.columns if c != "copy"]
-    return repeated.repartition("place").sortWithinPartitions("place").select(*kept, "copy")
+    return repeated.repartition("place").sortWithinPartitions("place").select(*kept, F.col("copy").cast("int").alias("copy"))

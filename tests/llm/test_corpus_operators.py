@@ -156,6 +156,15 @@ def test_mixing_reaches_the_weights(spark):
     assert mixing.poisson_cdf(2.0)[:2].tolist() == pytest.approx([np.exp(-2), 3 * np.exp(-2)])
 
 
+def test_mixing_repeats_a_very_small_source_up_to_its_share(spark):
+    source = F.when(F.col("id") == 7, "empty").when(F.col("id") % 4000 == 0, "tiny").otherwise("big")
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), source.alias("source"), F.when(source != "empty", "text").alias("text"))
+    rows = mixing.mix_sources(docs).groupBy("source", "doc_id").agg(F.count("*").alias("n"), F.count_distinct("copy").alias("copies"), F.max("copy").alias("last")).collect()
+    n = {source: sum(r.n for r in rows if r.source == source) for source in ("tiny", "big", "empty")}
+    assert n["tiny"] == pytest.approx(10_000, rel=0.05) and n["big"] == pytest.approx(10_000, rel=0.05) and n["empty"] < 10
+    assert all(r.n == r.copies == r.last for r in rows)
+
+
 @pytest.mark.parametrize("n", [1, 2, 3, 17, 1000])
 def test_shards(spark, n):
     docs = spark.range(n).select(F.col("id").alias("doc_id"), F.lit("x").alias("slot"), F.lit("y").alias("row"))
