@@ -2,9 +2,10 @@
 
 The parser's events cut a page into lines at block elements.  Each line's
 ratio of text to tags is smoothed along the page with a Gaussian, and a
-threshold separates dense from sparse lines.  Content comes in regions (an
-article, or else a section of the page), so a region with a dense line is
-taken whole, short paragraphs included.
+threshold separates dense from sparse lines.  Content comes in regions, so a
+region with a dense line is taken whole, short paragraphs included.  A region
+is an article; on a page without one, menus part the page, and the smallest
+element that holds all dense lines between two menus is the region.
 
 Elements that hold no article text by their name, or by a word in their class,
 id or role, never enter: menus, headers and footers of the page, sidebars,
@@ -17,6 +18,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -43,20 +45,24 @@ SIBLINGS = frozenset(("p", "li", "option", "tr", "td", "th", "dt", "dd"))
 SMOOTHING = 1.0
 # A line is dense from this share of the page's mean smoothed ratio.
 DENSE = 0.5
+# More characters per tag make a line no denser, so that a very long paragraph doesn't outweigh ordinary ones.
+FULL = 200
+# So many links in a row, without other text, are a menu.
+MENU_LINKS = 3
 
 _WORDS = re.compile(r"[a-z]+")
 _SPACE = re.compile(r"\s+")
 
 
 class _Lines(HTMLParser):
-    """Collects lines as ``[text parts, tags, region]``."""
+    """Collects lines as ``[text parts, tags, region, links, characters in links]``."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[list] = [[[], 0, 0]]
+        self.lines: list[list] = [[[], 0, 0, 0, 0]]
         self.open: list[tuple[str, bool, int]] = []  # name, left out, region
         self.count: Counter[str] = Counter()
-        self.regions = 0
+        self.parents = [0]  # of each region, numbered in page order
         self.landmarks: set[int] = set()
 
     def updatepos(self, i: int, j: int) -> int:
@@ -65,7 +71,7 @@ class _Lines(HTMLParser):
     def _line(self) -> None:
         region = self.open[-1][2] if self.open else 0
         if self.lines[-1][0]:
-            self.lines.append([[], 0, region])
+            self.lines.append([[], 0, region, 0, 0])
         self.lines[-1][2] = region
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -87,8 +93,8 @@ class _Lines(HTMLParser):
                 named and tag not in ("html", "body") and not LEFT_OUT_WORDS.isdisjoint(_WORDS.findall(named.lower()))
             )
         if tag in REGIONS or (tag not in INLINE and tag in ("section", "div", "td", "body") and region not in self.landmarks):
-            self.regions += 1
-            region = self.regions
+            self.parents.append(region)
+            region = len(self.parents) - 1
             if tag in REGIONS:
                 self.landmarks.add(region)
         self.open.append((tag, out, region))
@@ -96,6 +102,8 @@ class _Lines(HTMLParser):
         if tag not in INLINE:
             self._line()
         self.lines[-1][1] += 1
+        if tag == "a" and not out:
+            self.lines[-1][3] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if not self.count[tag]:
@@ -110,6 +118,42 @@ class _Lines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1][1]):
             self.lines[-1][0].append(data)
+            if self.count["a"]:
+                self.lines[-1][4] += len(data)
+
+
+def _linked(line: tuple) -> bool:
+    return 2 * line[4] > len(line[0])
+
+
+def _with_neighbours(lines: list[tuple], dense: np.ndarray, taken: set[int], parents: list[int]) -> list[bool]:
+    """Which lines lie in a region in ``taken``, or with dense lines in one element and between the same menus."""
+    last = list(range(len(parents)))  # the last region within each region
+    for region in range(len(parents) - 1, 0, -1):
+        last[parents[region]] = max(last[parents[region]], last[region])
+    kept = [line[2] in taken for line in lines]
+
+    def take(start: int, end: int) -> None:
+        held = [lines[i][2] for i in range(start, end) if dense[i]]
+        if held:
+            # Regions are numbered in page order, so an ancestor of the last one that starts before the first holds all.
+            around = max(held)
+            while around > min(held):
+                around = parents[around]
+            # An element for a single paragraph belongs with its neighbours.
+            if sum(around <= lines[i][2] <= last[around] for i in range(start, end)) == 1:
+                around = parents[around]
+            for i in range(start, end):
+                kept[i] = kept[i] or around <= lines[i][2] <= last[around]
+
+    start = 0
+    for linked, group in groupby(range(len(lines)), lambda i: not kept[i] and _linked(lines[i])):
+        group = list(group)
+        if linked and sum(lines[i][3] for i in group) >= MENU_LINKS:
+            take(start, group[0])
+            start = group[-1] + 1
+    take(start, len(lines))
+    return kept
 
 
 def main_text(html: str | None) -> str:
@@ -117,17 +161,24 @@ def main_text(html: str | None) -> str:
     parser = _Lines()
     parser.feed(html or "")
     parser.close()
-    lines = [(text, tags, region) for parts, tags, region in parser.lines if (text := _SPACE.sub(" ", "".join(parts)).strip())]
+    lines = [(text, *line) for parts, *line in parser.lines if (text := _SPACE.sub(" ", "".join(parts)).strip())]
     marked = [line for line in lines if line[2] in parser.landmarks]
     lines = marked or lines
     if not lines:
         return ""
-    ratio = np.array([len(text) / max(tags, 1) for text, tags, _ in lines])
+    ratio = np.array([min(len(line[0]) / max(line[1], 1), FULL) for line in lines])
     reach = np.arange(-3, 4)
     kernel = np.exp(-0.5 * (reach / SMOOTHING) ** 2)
     smooth = np.convolve(np.pad(ratio, 3, mode="edge"), kernel / kernel.sum(), mode="valid")
-    dense = {lines[i][2] for i in np.flatnonzero(smooth >= DENSE * smooth.mean())}
-    return " ".join(text for text, _, region in lines if region in dense)
+    least = DENSE * smooth.mean()
+    if marked:
+        taken = {lines[i][2] for i in np.flatnonzero(smooth >= least)}
+        kept = [line[2] in taken for line in lines]
+    else:
+        # Short links beside a long paragraph are dense by smoothing only.
+        taken = {lines[i][2] for i in np.flatnonzero(smooth >= least) if ratio[i] >= least or not _linked(lines[i])}
+        kept = _with_neighbours(lines, np.minimum(ratio, smooth) >= least, taken, parser.parents)
+    return " ".join(line[0] for line, keep in zip(lines, kept) if keep)
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:

@@ -253,3 +253,18 @@ def test_main_text(spark):
     assert [main_text(h) for h in ("", None, "plain", "<p>a<p>b", "<nav>x</nav>", "<div>a</b>")] == ["", "", "plain", "a b", "", "a"]
     pages = spark.createDataFrame([(1, page, "old"), (2, None, "old")], "page_id int, html string, text string")
     assert [(r.page_id, r.n_chars) for r in extract_main_text(pages).orderBy("page_id").collect()] == [(1, 36), (2, 0)]
+
+
+@pytest.mark.parametrize("lengths", [
+    (60, 400, 500, 40, 35, 50, 45, 30, 600, 450), (30, 900, 20, 25, 20, 25), (20_000, *[300, 350, 400] * 5), (*[300, 350, 400] * 5, 20_000, 25, 20, 15, 20, 25, 400, 30, 20, 15, 10),
+])
+@pytest.mark.parametrize("inside", ["<body>{}</body>", "<body><div>{}</div></body>", "<body><table><tr><td>{}</td></tr></table></body>"])
+def test_main_text_keeps_short_paragraphs_in_elements_of_their_own(lengths, inside):
+    rng = random.Random(2)
+    paragraphs = [prose(rng, n)[:n].strip() for n in lengths]
+    menu = "<div>" + "".join(f'<div><a href="/{i}">Topic {i}</a></div>' for i in range(12)) + "</div>"
+    for element in ("div", "section"):
+        text = "".join(f"<{element}><p>{p}</p></{element}>" for p in paragraphs)
+        assert main_text(inside.format(text)) == " ".join(paragraphs)
+        found = main_text(f"<body>{menu}<div>{text}</div>{menu}</body>")
+        assert found == " ".join(paragraphs)
