@@ -6,7 +6,8 @@ either conversation becomes its completion.  Only the assistant's words in a
 completion are trained on, which ``train_from`` and ``train_to`` mark.
 
 The result has one row per rendered turn, so that no conversation has to fit
-in one task; joined in order of ``turn``, the rows of a part give its text.
+in one task; joined in order of ``turn`` and ``tie``, the rows of a part give
+its text.
 Texts are compared by their hashes, and move once at most.
 """
 
@@ -19,7 +20,7 @@ TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
 
 def format_preferences(turns: DataFrame, trained_role: str = "assistant") -> DataFrame:
-    """``pair_id, part, turn, role, rendered, train_from, train_to`` for every turn.
+    """``pair_id, part, turn, tie, role, rendered, train_from, train_to`` for every turn.
 
     ``turns`` has ``pair_id, side`` ("chosen" or "rejected"), ``turn, role``
     and ``text``; other columns are ignored, and rows of any other side are
@@ -27,8 +28,9 @@ def format_preferences(turns: DataFrame, trained_role: str = "assistant") -> Dat
     equal conversations is all prompt; a pair with only one side has no
     prompt.  ``train_from`` and ``train_to`` are character offsets in
     ``rendered``, both 0 where nothing is trained.  Null roles and texts render
-    as empty.  Turns with equal numbers have no order among themselves, and a
-    turn repeated on both sides is still common.
+    as empty.  ``tie`` is a hash of role and text that orders turns with equal or
+    null numbers, the same on both sides; a turn repeated on both sides is
+    still common.
     """
     rows = turns.where(F.col("side").isin("chosen", "rejected")).select(
         "pair_id", "side", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
@@ -49,7 +51,7 @@ def format_preferences(turns: DataFrame, trained_role: str = "assistant") -> Dat
     )
     trained = (F.col("part") != "prompt") & (F.col("role") == trained_role)
     return parts.select(
-        "pair_id", "part", "turn", "role",
+        "pair_id", "part", "turn", F.xxhash64("role", "text").alias("tie"), "role",
         F.concat(head, body, F.lit("\n")).alias("rendered"),
         F.when(trained, F.length(head)).otherwise(0).alias("train_from"),
         F.when(trained, F.length(head) + F.length(body)).otherwise(0).alias("train_to"),

@@ -242,6 +242,18 @@ def test_preferences(spark):
     assert len(of(2, "prompt")) == 1 and len(of(None, "chosen")) == 1 and len(found) == 7
 
 
+def test_preferences_order_turns_with_equal_numbers(spark):
+    # Chat turns made up for the test.
+    said = [(0, "user", "hi"), (1, "assistant", "yes"), (1, "assistant", "no"), (1, "user", "so?"), (None, "system", "be kind"), (None, "system", "be brief")]
+    joined = set()
+    for turns in (said, said[::-1]):
+        table = spark.createDataFrame([(1, side, *turn) for side in ("chosen", "rejected") for turn in turns], "pair_id int, side string, turn int, role string, text string")
+        rows = preference.format_preferences(table).orderBy("turn", "tie").collect()
+        assert len(rows) == len({r.tie for r in rows}) == len(said)
+        joined.add("".join(r.rendered for r in rows))
+    assert len(joined) == 1
+
+
 def test_main_text(spark):
     page = (
         '<html><head><title>T</title><style>p{}</style></head><body><header><h1>Site</h1></header><nav><a href="/">Home</a></nav>'
