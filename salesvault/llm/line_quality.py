@@ -54,27 +54,21 @@ def spaced(text: Column) -> Column:
 def with_repeated_words(docs: DataFrame, words: str, name: str) -> DataFrame:
     """Adds the number of words that lie in three-word runs found twice or more.
 
-    Each run becomes one long: the high bits of its hash, then its place.
-    Sorting brings equal runs together, and their places tell how many words
-    they cover.
+    Each run becomes a pair of its hash and its place.  Sorting brings equal
+    runs together, and their places tell how many words they cover.
     """
-    last, high = F.col("_last"), F.col("_high")
     both = lambda x, y: F.xxhash64(x, y)
     shifted = lambda array, by: F.slice(array, F.lit(1 + by), F.greatest(F.size(array) - by, F.lit(0)))
-    # _last holds the bits for places, at least as many as the number of words needs.
-    hashed = docs.withColumn("_hashes", F.transform(words, lambda x: F.xxhash64(x))).withColumn(
-        "_last", F.expr(f"shiftleft(1L, length(bin(size({words})))) - 1")
-    ).withColumn("_high", F.lit((1 << 63) - 1).bitwiseXOR(last))
+    hashed = docs.withColumn("_hashes", F.transform(words, lambda x: F.xxhash64(x)))
     # zip_with fills the shorter array with nulls: the last two words start no run.
     pairs = hashed.withColumn("_pairs", F.zip_with("_hashes", shifted("_hashes", 1), both))
     runs = F.slice(F.zip_with("_pairs", shifted("_hashes", 2), both), F.lit(1), F.greatest(F.size(words) - 2, F.lit(0)))
-    packed = pairs.withColumn("_runs", runs).withColumn(
-        "_runs", F.sort_array(F.transform("_runs", lambda run, at: run.bitwiseAND(high).bitwiseOR(at.cast("long"))))
+    placed = pairs.withColumn("_runs", runs).withColumn(
+        "_runs", F.sort_array(F.transform("_runs", lambda run, at: F.struct(run.alias("run"), at.cast("long").alias("at"))))
     )
-    # Neighbours with equal hashes differ in their places only.
-    found = packed.withColumn("_twice", F.array_compact(F.zip_with(
+    found = placed.withColumn("_twice", F.array_compact(F.zip_with(
         "_runs", shifted("_runs", 1),
-        lambda x, y: F.when(x.bitwiseXOR(y) <= last, F.struct(x.bitwiseAND(last).alias("x"), y.bitwiseAND(last).alias("y"))),
+        lambda x, y: F.when(x["run"] == y["run"], F.struct(x["at"].alias("x"), y["at"].alias("y"))),
     )))
     starts = found.withColumn(
         "_starts", F.sort_array(F.array_union(F.transform("_twice", lambda t: t["x"]), F.transform("_twice", lambda t: t["y"])))
@@ -85,7 +79,7 @@ def with_repeated_words(docs: DataFrame, words: str, name: str) -> DataFrame:
         lambda seen, at: F.struct((seen["n"] + at + 3 - F.greatest(seen["end"], at)).alias("n"), (at + 3).alias("end")),
         lambda seen: seen["n"],
     )
-    return starts.withColumn(name, covered).drop("_hashes", "_last", "_high", "_pairs", "_runs", "_twice", "_starts")
+    return starts.withColumn(name, covered).drop("_hashes", "_pairs", "_runs", "_twice", "_starts")
 
 
 def line_fails(line: Column) -> Column:

@@ -195,6 +195,14 @@ def test_line_quality(spark, docs, texts):
     assert row.cleaned == f"{good}\n{good[:50]}\n{good[:50]}" and row.n_dup_lines == 1 and row.n_symbols == 3
 
 
+def test_line_quality_tells_runs_apart_whose_hashes_are_nearly_equal(spark):
+    # The two runs that end in "a b" have hashes with 49 equal high bits; the words are made up for the test.
+    words = [f"x{i}" for i in range(9000)]
+    text = " ".join(["w2082674 a b", *words, "w58498981 a b", "end"])
+    docs = spark.createDataFrame([(1, text), (2, f"{text} w2082674 a b")], "doc_id int, text string")
+    assert {r.doc_id: r.n_repeat_words for r in line_quality.judge_lines(docs).collect()} == {1: 0, 2: 6}
+
+
 def test_classifier_learns_from_passages(spark):
     rng = random.Random(4)
     rows = []
