@@ -22,10 +22,23 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group.  Documents without id stay."""
-    groups = simhash.near_duplicate_groups(docs)
-    dropped = stored(groups.where("doc_id != component_id").select(F.col("doc_id").alias("dropped")).distinct(), "near_duplicates")
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped"], "left_anti")
+    """One document of each group: the one with the smallest id, or any if none has an id.
+
+    Rows are told apart by the hash of id and text, as ids can be null or repeated.
+    """
+    key = F.xxhash64("doc_id", "text")
+    groups = simhash.near_duplicate_groups(docs.select(key.alias("key"), "text"), id_col="key")
+    rows = groups.groupBy(F.col("doc_id").alias("key")).agg(F.min("component_id").alias("component"), F.count(F.lit(1)).alias("n"))
+    rows = stored(rows.join(docs.select(key.alias("key"), "doc_id").distinct(), "key"), "near_duplicates")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))["key"]
+    kept = rows.groupBy("component").agg(first.alias("key"))
+    repeated = stored(rows.where("n > 1").join(kept, "key", "left_semi").select("key"), "repeated_rows")
+    dropped = stored(rows.join(kept, "key", "left_anti").select("key").unionByName(repeated), "dropped_rows")
+    single = docs.join(dropped, key == dropped["key"], "left_anti")
+    if repeated.isEmpty():
+        return single
+    row = F.min(F.struct(*docs.columns)).alias("row")
+    return single.unionByName(docs.join(repeated, key == repeated["key"], "left_semi").groupBy(key).agg(row).select("row.*"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -23,3 +23,13 @@ def test_pipeline(spark, tmp_path):
     assert ids["decontamination"] == set(range(60)) - {5}
     assert ids["sharding"] == ids["mixing"] <= ids["decontamination"]
     assert corpus_pipeline.run(spark, str(tmp_path)).columns == ["doc_id", "text", "lang", "source", "n_chars", "shard", "slot"]
+
+
+def test_one_document_of_each_group_stays_without_unique_ids(spark):
+    rng = random.Random(4)
+    # Texts made up for the test.
+    a, b, c, d, e = (" ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(80)) for _ in range(5))
+    rows = [(None, a), (None, a), (None, b), (2, b), (3, c), (3, c), (4, d), (1, d), (4, e)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(None, a), (2, b), (3, c), (1, d), (4, e)], key=str)
