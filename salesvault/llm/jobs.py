@@ -1,7 +1,7 @@
 """The corpus operators applied to a folder of tables, with production parameters.
 
 Each job takes the session and a folder with ``documents``, ``pages``,
-``labels`` and ``benchmark`` as Parquet, and reads its tables whole.
+``labels``, ``benchmark`` and ``embeddings`` as Parquet, and reads its tables whole.
 """
 
 from __future__ import annotations
@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesvault.llm import (
-    decontaminate, line_quality, main_text, mixing, passage_classifier, repeated_text, sharding, simhash, url_filter,
+    decontaminate, fill_in_middle, frequent_lines, line_quality, main_text, mixing, passage_classifier, repeated_text, sharding, simhash,
+    url_filter, whitening,
 )
 
 N_SHARDS = 16
@@ -89,3 +90,25 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 400 bytes that occur elsewhere too."""
     found = repeated_text.remove_repeated_text(_table(spark, folder, "documents"), keep_first=False)
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def middle_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, with proof that its text can be rebuilt."""
+    examples = fill_in_middle.fill_in_middle(_table(spark, folder, "documents"))
+    rebuilt = fill_in_middle.original_text(F.col("output"), F.col("form"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return examples.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        digest(F.col("output")).alias("output_sha256"), digest(rebuilt).alias("restored_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The four strongest components of every embedding, uncorrelated and of equal variance."""
+    return whitening.whiten(_table(spark, folder, "embeddings"), 4)
+
+
+def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the lines that ten documents or more share."""
+    found = frequent_lines.drop_frequent_lines(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
