@@ -1,29 +1,31 @@
 """Jobs over delivered extract files: landing, rejects, profiles, keys.
 
 Each job takes a Spark session and the folder holding the extract tables
-(``extract_batches``, ``sale_extract``, ``extract_lines``) and returns a lazy
-DataFrame.
+(``extract_batches``, ``sale_extract``, ``extract_lines``).  Delivered lines are
+checked once and kept as a landing table, which all jobs over landed rows read;
+``land_extract_rows``, ``hashed_stage`` and ``land_extract_csv`` write their
+tables anew, and the other jobs add files that arrived since.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesvault.operators import extract_reports as R
-from salesvault.plans.stage import hashed_stage as stage_columns
-from salesvault.plans.stage import with_hash_diffs, with_keys
-from salesvault.sources import csv_text
+from salesvault.plans.landing_tables import LandingTables, delivered_csv, delivered_extracts
+from salesvault.plans.stage import KEY_COLUMNS
 from salesvault.sources import landing as L
-from salesvault.sources.extracts import read_manifest, read_raw_csv_lines, read_sale_lines
+from salesvault.sources.extracts import FIELDS, read_manifest, read_sale_lines
 
 
 def landed_rows(spark: SparkSession, base: str) -> DataFrame:
-    return L.land_lines(read_sale_lines(spark, base), read_manifest(spark, base))
+    return delivered_extracts(spark, base).landed()
 
 
 def land_extract_rows(spark: SparkSession, base: str) -> DataFrame:
-    """Typed landing rows of every accepted file (null markers as nulls)."""
-    return landed_rows(spark, base)
+    """Writes the landing table anew; its rows of accepted files, typed and with null markers as nulls."""
+    return delivered_extracts(spark, base, replace=True).landed()
 
 
 def landing_rejects(spark: SparkSession, base: str) -> DataFrame:
@@ -40,7 +42,8 @@ def batch_profile(spark: SparkSession, base: str) -> DataFrame:
     """Per delivered file: lines, sales, late lines, and whether it lands."""
     manifest = read_manifest(spark, base)
     lines = read_sale_lines(spark, base)
-    return R.batch_profile(manifest, lines, L.file_acceptance(lines, manifest))
+    files = delivered_extracts(spark, base).files()
+    return R.batch_profile(manifest, lines, files.select("batch_id", (F.col("status") != "rejected").alias("accepted")))
 
 
 def file_delivery_lag(spark: SparkSession, base: str) -> DataFrame:
@@ -85,12 +88,12 @@ def transaction_hash_key(spark: SparkSession, base: str) -> DataFrame:
 
 def hash_diffs(spark: SparkSession, base: str) -> DataFrame:
     """Change fingerprints of every landed row for the four histories."""
-    return R.hash_diffs(with_hash_diffs(with_keys(landed_rows(spark, base))))
+    return R.hash_diffs(delivered_extracts(spark, base).staged())
 
 
 def hashed_stage(spark: SparkSession, base: str) -> DataFrame:
-    """The 25-column hashed stage of every landed row."""
-    return stage_columns(landed_rows(spark, base))
+    """Writes the hashed stage anew; its 25 columns for every landed row."""
+    return delivered_extracts(spark, base).staged(replace=True).select("batch_id", "line_no", *FIELDS, *KEY_COLUMNS)
 
 
 def hash_key_collisions(spark: SparkSession, base: str) -> DataFrame:
@@ -100,14 +103,27 @@ def hash_key_collisions(spark: SparkSession, base: str) -> DataFrame:
 
 def quarantined_lines(spark: SparkSession, base: str) -> DataFrame:
     """Lines of rejected files with the reason of each invalid one."""
-    return L.quarantine(read_sale_lines(spark, base), read_manifest(spark, base))
+    tables = delivered_extracts(spark, base)
+    rejected = tables.files().where(F.col("status") == "rejected").select("batch_id")
+    why = tables.checked().join(rejected, "batch_id", "left_semi").select("batch_id", "line_no", "failed_field", "failed_reason")
+    return read_sale_lines(spark, base).join(rejected, "batch_id", "left_semi").join(why, ["batch_id", "line_no"])
+
+
+def _named(rows: DataFrame, tables: LandingTables) -> DataFrame:
+    """``rows`` with the name of their file in place of its number, and records in place of lines."""
+    names = tables.files().select("batch_id", "source_file")
+    return rows.join(names, "batch_id").withColumnRenamed("line_no", "record_no")
 
 
 def land_extract_csv(spark: SparkSession, base: str) -> DataFrame:
-    """Landing rows parsed by position from raw CSV files that pass every check."""
-    return csv_text.land_csv(read_raw_csv_lines(spark, base))
+    """Writes the landing table of the raw CSV files anew; its rows of files that pass every check."""
+    tables = delivered_csv(spark, base, replace=True)
+    return _named(tables.landed(), tables).select("source_file", "record_no", *FIELDS)
 
 
 def csv_rejects(spark: SparkSession, base: str) -> DataFrame:
     """Each raw CSV file that cannot land, with its first bad record and why."""
-    return csv_text.csv_rejects(read_raw_csv_lines(spark, base))
+    tables = delivered_csv(spark, base)
+    bad = _named(tables.checked().where(F.col("failed_reason").isNotNull()), tables)
+    first = F.min(F.struct("record_no", "failed_reason")).alias("first")
+    return bad.groupBy("source_file").agg(first).select("source_file", "first.record_no", F.col("first.failed_reason").alias("reason"))

@@ -17,14 +17,17 @@ vault.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesvault.operators.history import apply_history
 from salesvault.operators.keytables import new_key_rows
-from salesvault.plans.model import KEY_TABLES, SATELLITES, VAULT_TABLES
+from salesvault.plans.model import KEY_TABLES, SATELLITES, VAULT_TABLES, KeyTableSpec, SatelliteSpec
 from salesvault.plans.stage import load_stage
-from salesvault.plans.storage import VaultStore
+from salesvault.plans.storage import VaultStore, stored
 from salesvault.sources.extracts import FIELDS
 from salesvault.sources.landing import check_lines
 
@@ -40,7 +43,10 @@ def extract_files(manifest: DataFrame) -> DataFrame:
 
 
 def checked_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Every line of the files, typed, with ``failed_field`` and ``failed_reason``."""
+    """Every line of the files, typed, with ``failed_field`` and ``failed_reason``.
+
+    ``files`` should be a written table, so that Spark sees its size.
+    """
     with_layout = lines.join(files.select("batch_id", "layout"), "batch_id", "inner")
     checked = check_lines(with_layout, layout=F.col("layout"))
     return checked.select(
@@ -49,29 +55,36 @@ def checked_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def file_status(checked: DataFrame, files: DataFrame, by_line: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Landed rows of accepted files, and each file's status and line count.
+def file_status(checked: DataFrame, files: DataFrame, by_line: bool = False) -> DataFrame:
+    """Each file's status and line count, from the output of :func:`checked_lines`.
 
-    ``checked`` is the output of :func:`checked_lines`.  Status is
-    ``rejected`` (an invalid line), ``empty`` (accepted, no lines) or
-    ``loaded``.  With ``by_line`` no file is rejected: its valid lines land.
+    Status is ``rejected`` (an invalid line), ``empty`` (accepted, no lines) or
+    ``loaded``.  With ``by_line`` no file is rejected, and only valid lines count.
     """
     if by_line:
-        checked = checked.where(F.col("failed_field").isNull())
+        checked = checked.where(F.col("failed_reason").isNull())
     per_file = checked.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.max(F.col("failed_field").isNotNull()).alias("has_invalid"),
+        F.max(F.col("failed_reason").isNotNull()).alias("has_invalid"),
     )
-    status = files.join(per_file, "batch_id", "left").select(
+    return files.join(per_file, "batch_id", "left").select(
         *FILE_COLUMNS,
         F.coalesce("lines", F.lit(0)).alias("lines"),
         F.when(F.col("has_invalid"), "rejected").when(F.col("lines").isNull(), "empty").otherwise("loaded").alias(
             "status"
         ),
     )
-    bad = per_file.where("has_invalid").select("batch_id")
-    landed = checked.join(bad, "batch_id", "left_anti").select("batch_id", "line_no", *FIELDS)
-    return landed, status
+
+
+def accepted_lines(checked: DataFrame, status: DataFrame) -> DataFrame:
+    """Valid lines of the files that aren't rejected.
+
+    ``status`` should be a written table: it has one row per file, and Spark
+    broadcasts it when its size shows that it is small, so lines don't move.
+    """
+    rejected = status.where(F.col("status") == "rejected").select("batch_id")
+    landed = checked.where(F.col("failed_reason").isNull()).join(rejected, "batch_id", "left_anti")
+    return landed.select("batch_id", "line_no", *FIELDS)
 
 
 class VaultLoader:
@@ -92,16 +105,23 @@ class VaultLoader:
         file's table writes and before its log entry, as an interrupted job
         would (only with ``one_file_per_commit``).
         """
-        pending = files.join(self.store.loaded_files(), "batch_id", "left_anti")
+        return self.load_checked(lambda pending: checked_lines(lines, pending), files, one_file_per_commit, stop_before_commit_of)
+
+    def load_checked(self, checked: Callable[[DataFrame], DataFrame], files: DataFrame, one_file_per_commit: bool = False,
+                     stop_before_commit_of: int | None = None) -> DataFrame:
+        """As :meth:`load_files`; ``checked`` gives the checked lines of the files that it is handed."""
+        pending = files.join(self.store.loaded_files(), "batch_id", "left_anti").select(*FILE_COLUMNS)
+        pending = stored(pending.coalesce(1), "pending_files")
         order = [r.batch_id for r in pending.orderBy("load_ts", "file_seq").select("batch_id").collect()]
         if not order:
             return self._empty_report()
         if not one_file_per_commit:
-            return self._commit(lines, pending)
+            return self._commit(checked(pending), pending)
         reports = []
         for b in order:
             stop = b == stop_before_commit_of
-            reports.append(self._commit(lines, pending.where(F.col("batch_id") == b), stop_before_log=stop))
+            file = pending.where(F.col("batch_id") == b)
+            reports.append(self._commit(checked(file), file, stop_before_log=stop))
             if stop:
                 break
         if not reports:
@@ -114,53 +134,24 @@ class VaultLoader:
     def _empty_report(self) -> DataFrame:
         return self.store.log().select("batch_id", "table_name", "status", "rows_inserted", "rows_closed").limit(0)
 
-    def _commit(self, lines: DataFrame, files: DataFrame, stop_before_log: bool = False) -> DataFrame:
+    def _commit(self, checked: DataFrame, files: DataFrame, stop_before_log: bool = False) -> DataFrame:
         store = self.store
         before = store.commits()
         seq, commit_id = store.new_commit(before)
-        lines = lines.join(files.select("batch_id"), "batch_id", "left_semi")
-        checked_path = store.write_part(checked_lines(lines, files), "landing", commit_id)
-        landed, status = file_status(self.spark.read.parquet(checked_path), files, self.by_line)
-        status_path = store.write_part(status, "file_status", commit_id)
+        checked = self.spark.read.parquet(store.write_part(checked, "landing", commit_id))
+        status_path = store.write_part(file_status(checked, files, self.by_line).coalesce(1), "file_status", commit_id)
         status = self.spark.read.parquet(status_path)
+        landed = accepted_lines(checked, status)
 
         loaded = status.where(F.col("status") == "loaded").select("batch_id", "load_ts", "file_seq")
         stage_path = store.write_part(load_stage(landed, loaded), "stage", commit_id)
         staged = self.spark.read.parquet(stage_path)
 
-        counts = []
-        for spec in KEY_TABLES:
-            existing = store.table(spec.name, before) if before else None
-            rows = new_key_rows(spec, staged, existing)
-            path = store.write_part(rows, spec.name, commit_id)
-            written = self.spark.read.parquet(path)
-            counts.append(
-                written.groupBy(F.col("load_batch").alias("batch_id")).agg(F.count(F.lit(1)).alias("rows_inserted"))
-                .select("batch_id", F.lit(spec.name).alias("table_name"), "rows_inserted",
-                        F.lit(0).cast("bigint").alias("rows_closed"))
-            )
-        for spec in SATELLITES:
-            active = store.active(spec.name, before, with_batches=True) if before else None
-            rows, untouched = apply_history(spec, staged, active)
-            store.write_part(rows, spec.name, commit_id, "changed")
-            written = store.changed(spec.name, commit_id)
-            next_active = written.where("is_actived")
-            if untouched is not None:
-                next_active = next_active.unionByName(untouched)
-            store.write_part(next_active, spec.name, commit_id, "active")
-            this_commit = loaded.select("batch_id")
-            inserted = written.join(this_commit.withColumnRenamed("batch_id", "load_batch"), "load_batch", "left_semi")
-            closed = written.join(this_commit.withColumnRenamed("batch_id", "close_batch"), "close_batch", "left_semi")
-            counts.append(
-                inserted.groupBy(F.col("load_batch").alias("batch_id")).agg(F.count(F.lit(1)).alias("rows_inserted"))
-                .join(
-                    closed.groupBy(F.col("close_batch").alias("batch_id")).agg(F.count(F.lit(1)).alias("rows_closed")),
-                    "batch_id", "full",
-                )
-                .select("batch_id", F.lit(spec.name).alias("table_name"),
-                        F.coalesce("rows_inserted", F.lit(0)).alias("rows_inserted"),
-                        F.coalesce("rows_closed", F.lit(0)).alias("rows_closed"))
-            )
+        # No table's next state depends on another's, and small loads leave a cluster idle between jobs: load them side by side.
+        with ThreadPoolExecutor(len(VAULT_TABLES)) as pool:
+            load = lambda spec: (self._load_keys if spec in KEY_TABLES else self._load_satellite)(spec, staged, before, commit_id)
+            counts, snapshots = zip(*pool.map(load, (*SATELLITES, *KEY_TABLES)))
+        snapshots = [name for name in snapshots if name]
 
         all_counts = counts[0]
         for c in counts[1:]:
@@ -176,6 +167,7 @@ class VaultLoader:
                 .cast("bigint").alias("rows_inserted"),
                 F.when(F.col("status") == "loaded", F.coalesce("rows_closed", F.lit(0))).otherwise(0)
                 .cast("bigint").alias("rows_closed"),
+                F.col("table_name").isin(*snapshots).alias("snapshot"),
             )
         )
         if stop_before_log:
@@ -184,3 +176,31 @@ class VaultLoader:
         return store.log().where(F.col("commit_id") == commit_id).select(
             "batch_id", "table_name", "status", "rows_inserted", "rows_closed"
         )
+
+    def _load_keys(self, spec: KeyTableSpec, staged: DataFrame, before: list[tuple[int, str]], commit_id: str) -> tuple[DataFrame, str]:
+        """Write a hub's or the link's new rows; their number per file, and the table's name."""
+        existing = self.store.table(spec.name, before) if before else None
+        written = self.spark.read.parquet(self.store.write_part(new_key_rows(spec, staged, existing), spec.name, commit_id))
+        counts = written.groupBy(F.col("load_batch").alias("batch_id")).agg(
+            F.lit(spec.name).alias("table_name"), F.count(F.lit(1)).alias("rows_inserted"), F.lit(0).cast("long").alias("rows_closed"))
+        return counts, spec.name
+
+    def _load_satellite(
+        self, spec: SatelliteSpec, staged: DataFrame, before: list[tuple[int, str]], commit_id: str
+    ) -> tuple[DataFrame, str | None]:
+        """Write a satellite's next state; rows inserted and closed per file, and the table's name if it got a snapshot."""
+        store = self.store
+        rows, untouched = apply_history(spec, staged, store.active(spec.name, before, with_batches=True) if before else None)
+        store.write_part(rows, spec.name, commit_id, "changed")
+        written = store.changed(spec.name, commit_id)
+        grown = store.needs_snapshot(spec.name, before, written)
+        if grown:
+            active = written.where("is_actived")
+            store.write_part(active if untouched is None else active.unionByName(untouched), spec.name, commit_id, "active")
+        moves = F.inline(F.array(
+            F.struct(F.col("load_batch").alias("batch_id"), F.lit(1).alias("inserted"), F.lit(0).alias("closed")),
+            F.struct(F.col("close_batch").alias("batch_id"), F.lit(0).alias("inserted"), F.lit(1).alias("closed")),
+        ))
+        counts = written.select(moves).groupBy("batch_id").agg(
+            F.lit(spec.name).alias("table_name"), F.sum("inserted").alias("rows_inserted"), F.sum("closed").alias("rows_closed"))
+        return counts, spec.name if grown else None

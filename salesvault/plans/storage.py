@@ -7,10 +7,12 @@ load that stops half way leaves no visible trace, and the log doubles as the
 record of loaded files that lets a restart skip them.
 
 Hubs and the link are the union of their committed parts.  Each commit writes
-two parts per satellite: ``changed``, the rows it inserted or closed, and
-``active``, the full set of active rows after it.  A satellite is the active
-snapshot of its latest commit plus the closed rows of every ``changed`` part,
-so marts read only current versions and never scan history.
+a part per satellite, ``changed``: the rows it inserted or closed and all other
+active rows of their close keys.  A commit also writes ``active``, a snapshot of
+all active rows, but only once the parts since the last snapshot have grown to
+a share of it; so a small load writes little, and unchanged rows carry over.
+The active rows are the last snapshot with the newer parts laid over it.  Marts
+read only these and never scan history, which is the closed rows of all parts.
 """
 
 from __future__ import annotations
@@ -25,9 +27,16 @@ from pyspark.sql import types as T
 
 from salesvault.plans.model import SPECS, KeyTableSpec, SatelliteSpec
 
+# The session's setting that names the folder of its vault.
+VAULT_SETTING = "spark.salesvault.vault"
+
 # Status of the log rows of a compaction commit.
 COMPACTED = "compacted"
 
+# A satellite gets a new snapshot when the parts since the last one hold this share of its rows, or are this many.
+SNAPSHOT_SHARE = 0.25
+SNAPSHOT_PARTS = 20
+
 LOG_SCHEMA = T.StructType(
     [
         T.StructField("commit_seq", T.LongType()),
@@ -40,6 +49,8 @@ LOG_SCHEMA = T.StructType(
         T.StructField("table_name", T.StringType()),
         T.StructField("rows_inserted", T.LongType()),
         T.StructField("rows_closed", T.LongType()),
+        # False for a satellite without a snapshot in this commit.
+        T.StructField("snapshot", T.BooleanType()),
     ]
 )
 
@@ -102,6 +113,8 @@ class VaultStore:
         self.parent = parent
         self._inherited = {c: parent.root_of(c) for _, c in parent.commits()} if parent else {}
         self._compacted: set[str] | None = None
+        # Satellites that a commit wrote no snapshot of; filled as commits are read.
+        self._without_snapshot: dict[str, set[str]] = {}
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
@@ -122,7 +135,9 @@ class VaultStore:
 
     def commits(self) -> list[tuple[int, str]]:
         """Committed ``(commit_seq, commit_id)`` pairs in commit order (a short list)."""
-        rows = self.log().select("commit_seq", "commit_id").distinct().orderBy("commit_seq").collect()
+        lacks = F.collect_set(F.when(~F.col("snapshot"), F.col("table_name"))).alias("lacks")
+        rows = self.log().groupBy("commit_seq", "commit_id").agg(lacks).orderBy("commit_seq").collect()
+        self._without_snapshot |= {r.commit_id: set(r.lacks) for r in rows}
         return [(r.commit_seq, r.commit_id) for r in rows]
 
     def compactions(self) -> set[str]:
@@ -157,7 +172,7 @@ class VaultStore:
                 self.write_part(history, name, commit_id, "changed")
                 self.write_part(self.active(name, commits, with_batches=True), name, commit_id, "active")
         self.write_part(self.file_status(commits), "file_status", commit_id)
-        rows = [(seq, commit_id, None, None, None, None, COMPACTED, t, 0, 0) for t in SPECS]
+        rows = [(seq, commit_id, None, None, None, None, COMPACTED, t, 0, 0, True) for t in SPECS]
         self.append_log(self.spark.createDataFrame(rows, LOG_SCHEMA))
         self._compacted = None
         return commit_id
@@ -210,13 +225,36 @@ class VaultStore:
         return df if with_batches else df.select(*spec.columns())
 
     def active(self, name: str, commits: list[tuple[int, str]] | None = None, with_batches: bool = False) -> DataFrame:
-        """Active rows of a satellite: the active snapshot of its latest commit."""
-        commits = self.commits() if commits is None else commits
+        """Active rows of a satellite: its last snapshot, with close keys that changed since taken from their newest part."""
+        snapshot, later = self._snapshot(name, self.commits() if commits is None else commits)
         schema = self.stored_schema(name)
-        paths = [self.part_path(name, commits[-1][1], "active")] if commits else []
-        df = self._read_parts(schema, paths)
+        df = self._read_parts(schema, [self.part_path(name, c, "active") for c in snapshot])
+        if later:
+            key = SPECS[name].close_key
+            commit = F.regexp_extract("_metadata.file_path", "commit=([^/]+)", 1).alias("commit")
+            parts = self._read_parts(schema, [self.part_path(name, c, "changed") for c in later]).select("*", commit)
+            newest = parts.where(F.col(key).isNotNull()).groupBy(key).agg(F.max("commit").alias("commit"))
+            # Nothing closes rows without a close key, so each of them is in one part only.
+            changed = parts.join(newest, [key, "commit"], "left_semi").unionByName(parts.where(F.col(key).isNull()))
+            df = df.join(newest, key, "left_anti").unionByName(changed.where("is_actived").drop("commit"))
+            df = df.select(*schema.fieldNames())
         return df if with_batches else df.select(*SPECS[name].columns())
 
+    def _snapshot(self, name: str, commits: list[tuple[int, str]]) -> tuple[list[str], list[str]]:
+        """The commit with a satellite's last snapshot, if any, and those after it."""
+        ids = [c for _, c in commits]
+        at = max((i for i, c in enumerate(ids) if name not in self._without_snapshot.get(c, ())), default=-1)
+        return ids[max(at, 0) : at + 1], ids[at + 1 :]
+
+    def needs_snapshot(self, name: str, commits: list[tuple[int, str]], changed: DataFrame) -> bool:
+        """Whether a satellite should get a new snapshot, now that ``changed`` joins the parts since the last one."""
+        snapshot, later = self._snapshot(name, commits)
+        if not snapshot or len(later) >= SNAPSHOT_PARTS:
+            return True
+        schema = self.stored_schema(name)
+        since = self._read_parts(schema, [self.part_path(name, c, "changed") for c in later]).count() + changed.count()
+        return since > SNAPSHOT_SHARE * self._read_parts(schema, [self.part_path(name, c, "active") for c in snapshot]).count()
+
     def changed(self, name: str, commit_id: str) -> DataFrame:
         """Rows of a satellite that one commit inserted or closed."""
         return self._read_parts(self.stored_schema(name), [self.part_path(name, commit_id, "changed")])

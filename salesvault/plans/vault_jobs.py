@@ -17,7 +17,6 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesvault.functions.hashing import price_text
 from salesvault.operators import estimates as E
 from salesvault.operators import marts as M
 from salesvault.operators import sales_analysis as A
@@ -25,10 +24,10 @@ from salesvault.operators import vault_reports as V
 from salesvault.operators.history import apply_history
 from salesvault.operators.identity import identity_clusters
 from salesvault.operators.keytables import new_key_rows
-from salesvault.plans.loader import VaultLoader, checked_lines, extract_files, file_status
+from salesvault.plans.loader import VaultLoader, accepted_lines, checked_lines, extract_files, file_status
 from salesvault.plans.model import KEY_TABLES, SATELLITES, VAULT_TABLES
 from salesvault.plans.stage import load_stage
-from salesvault.plans.storage import VaultStore, shared_root
+from salesvault.plans.storage import VAULT_SETTING, VaultStore, shared_root, stored
 from salesvault.sources import csv_text
 from salesvault.sources.csv_files import read_csv_lines
 from salesvault.sources.extracts import read_manifest, read_raw_csv_lines, read_sale_lines
@@ -46,8 +45,6 @@ MART_NAMES = (
     "fact_customer_behavior",
 )
 
-VAULT_SETTING = "spark.salesvault.vault"
-
 # Folders of the vaults that belong to one application, by application and input folder.
 _OWN_VAULTS: dict[tuple[str, str], str] = {}
 
@@ -228,8 +225,9 @@ def replay_batch(spark: SparkSession, base: str) -> DataFrame:
         files = extract_files(manifest).where(F.col("batch_id") == b).withColumn(
             "load_ts", F.lit(replay_ts).cast("timestamp_ntz"))
         lines = read_sale_lines(spark, base).where(F.col("batch_id") == b)
-        landed, status = file_status(checked_lines(lines, files), files)
-        staged = load_stage(landed, status.where(F.col("status") == "loaded"))
+        checked = stored(checked_lines(lines, files), "replayed_lines")
+        status = stored(file_status(checked, files), "replayed_files")
+        staged = stored(load_stage(accepted_lines(checked, status), status.where(F.col("status") == "loaded")), "replayed_stage")
         for spec in KEY_TABLES:
             added = new_key_rows(spec, staged, vault.table(spec.name))
             rows.append(added.agg(F.count(F.lit(1)).alias("rows_inserted")).select(
@@ -261,23 +259,23 @@ def load_csv_files(store: VaultStore, raw_lines: DataFrame, start: str = CSV_LOA
     per (file, vault table) with the file's status and what it changed;
     rejected files change nothing.
     """
-    spark = store.spark
-    files = csv_text.csv_files(raw_lines)
+    checked = csv_text.checked_records(raw_lines)
+    files = stored(csv_text.csv_files(raw_lines, checked), "csv_files")
     ranked = files.where("accepted").withColumn(
         "k", F.row_number().over(Window.orderBy("source_file")).cast("bigint"))
     load_files = ranked.select(
-        F.xxhash64("source_file").alias("batch_id"),
+        csv_text.file_number().alias("batch_id"),
         "source_file",
         (F.lit(start).cast("timestamp_ntz") + F.make_dt_interval(secs=F.col("k") * step_seconds)).alias("load_ts"),
         F.col("k").alias("file_seq"),
         F.lit(17).alias("layout"),
     )
-    records = csv_text.land_csv(raw_lines).join(load_files.select("batch_id", "source_file"), "source_file").select(
-        "batch_id", F.col("record_no").alias("line_no"),
-        # as plain decimal text: a double's own text may have an exponent, which no delivered price has
-        *[price_text(c).alias(c) if c == "price" else c for c in csv_text.FIELDS],
-    )
-    VaultLoader(store).load_files(records, load_files)
+    load_files = stored(load_files.coalesce(1), "csv_load_files")
+
+    def records(pending: DataFrame) -> DataFrame:
+        return csv_text.as_lines(checked).join(pending.select("batch_id"), "batch_id", "left_semi")
+
+    VaultLoader(store).load_checked(records, load_files)
     log = store.log().join(load_files.select("batch_id"), "batch_id", "left_semi").select(
         "source_file", "table_name", "status", "rows_inserted", "rows_closed")
     rejected = files.where(~F.col("accepted")).select(

@@ -52,6 +52,12 @@ LINES_SCHEMA = T.StructType(
     + [T.StructField(f, T.StringType()) for f in FIELDS]
 )
 
+# Lines as they land: phone and price typed, the other fields as text.
+LANDED_SCHEMA = T.StructType(
+    [T.StructField("batch_id", T.LongType()), T.StructField("line_no", T.LongType())]
+    + [T.StructField(f, T.LongType() if f == "phone" else T.DoubleType() if f == "price" else T.StringType()) for f in FIELDS]
+)
+
 RAW_CSV_SCHEMA = T.StructType(
     [
         T.StructField("source_file", T.StringType()),

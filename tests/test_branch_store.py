@@ -71,3 +71,37 @@ def test_compaction_keeps_contents_and_later_loads(spark, data_dir):
     VaultLoader(plain).load_files(lines, files)
     for t in VAULT_TABLES:
         assert Counter(store.table(t).collect()) == Counter(plain.table(t).collect())
+
+
+def test_a_small_load_writes_no_snapshot(spark, tmp_path):
+    """Unchanged rows carry over until changes add up; the tables are the same either way.  All sales are made up."""
+    import datetime as dt
+
+    from salesvault.plans import storage
+    from salesvault.plans.loader import VaultLoader
+    from salesvault.sources.extracts import FIELDS, LINES_SCHEMA
+
+    def line(batch, n, **changes):
+        sale = {"transaction_id": f"T{n}", "customer_id": f"C{n}", "customer_name": "Ann", "product_id": "P1", "price": "2", "quantity": "1"} | changes
+        return (batch, "f", n, *(sale.get(f) for f in FIELDS))
+
+    rows = [line(1, n) for n in range(100)] + [line(1, 100, transaction_id=None)]
+    rows += [line(2, 3, email="new@example.com", quantity="2"), line(2, 101, transaction_id=None, quantity="7")]
+    rows += [line(3, 3, quantity="3"), line(3, 4, email="a@example.com")]
+    rows += [line(4, n, quantity="9") for n in range(60)]
+    lines = spark.createDataFrame(rows, LINES_SCHEMA)
+    files = spark.createDataFrame([(b, "f", dt.datetime(2025, 1, b), b, 17) for b in (1, 2, 3, 4)],
+                                  "batch_id long, source_file string, load_ts timestamp_ntz, file_seq long, layout int")
+    stepwise, once = VaultStore(spark, str(tmp_path / "steps")), VaultStore(spark, str(tmp_path / "once"))
+    VaultLoader(stepwise).load_files(lines, files, one_file_per_commit=True)
+    VaultLoader(once).load_files(lines, files)
+    commits = [c for _, c in stepwise.commits()]
+    written = {name: [os.path.isdir(stepwise.part_path(name, c, "active")) for c in commits] for name in ("sat_customer", "sat_transaction")}
+    assert written == {"sat_customer": [True, False, False, True], "sat_transaction": [True, False, False, True]}
+    for t in VAULT_TABLES:
+        assert Counter(stepwise.table(t).collect()) == Counter(once.table(t).collect())
+    upto = stepwise.commits()[:3]
+    third = VaultStore(spark, str(tmp_path / "third"))
+    VaultLoader(third).load_files(lines, files.where("batch_id < 4"))
+    assert Counter(stepwise.active("sat_transaction", upto).collect()) == Counter(third.active("sat_transaction").collect())
+    assert storage.SNAPSHOT_SHARE < 0.6

@@ -161,6 +161,47 @@ def test_transaction_history_closes_on_raw_id(spark, seed):
     assert got == want
 
 
+def sale(rng, tid):
+    """A made-up version of a sale; ids that start alike can share hashes, as T1 with 23 units and T12 with 3."""
+    units, price = rng.choice(["23", "3", "5"]), rng.choice([2.0, 32.0])
+    return {"hk": f"hk-{tid or ''}{units}", "tid": tid, "units": units, "price": f"{price:.2f}", "hash": f"hd-{tid or ''}{units}{price:.0f}"}
+
+
+def sale_rows(files):
+    return [(r["hk"], r["tid"], r["units"], float(r["price"]), "1/1/2025", "1", "1", "0", r["hash"], ts, b, b) for ts, _, b, frows in files for r in frows]
+
+
+def sale_versions(df):
+    got = Counter()
+    for r in df.collect():
+        t = {"hk": r.hk_transaction, "tid": r.transaction_id, "units": r.quantity, "price": f"{r.price:.2f}", "hash": r.hash_diff}
+        got[(tuple(sorted(t.items())), r.load_date, r.end_date, r.is_actived)] += 1
+    return got
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_sales_that_share_hashes_insert_once(spark, seed):
+    """Different ids under one hash key and change hash: at once, and continued from stored rows."""
+    rng = random.Random(seed)
+    files = []
+    for b in range(1, 8):
+        ids = [t for t in ("T1", "T12", "T", "T123", None) if rng.random() < 0.5]
+        files.append((dt.datetime(2025, 3, b), b, b, [sale(rng, t) for t in ids for _ in range(rng.choice([1, 1, 2]))]))
+    want = replay(files, close_key=lambda t: t["tid"], insert_key=lambda t: t["hk"])
+    rows, _ = apply_history(SAT_TRANSACTION, spark.createDataFrame(sale_rows(files), TX_SCHEMA), None)
+    assert sale_versions(rows) == want
+    first, _ = apply_history(SAT_TRANSACTION, spark.createDataFrame(sale_rows(files[:4]), TX_SCHEMA), None)
+    later, untouched = apply_history(SAT_TRANSACTION, spark.createDataFrame(sale_rows(files[4:]), TX_SCHEMA), first.where("is_actived"))
+    assert sale_versions(first.where("not is_actived").unionByName(later).unionByName(untouched)) == want
+
+
+def test_one_row_for_two_sales_with_equal_hashes(spark):
+    version = lambda tid, units: {"hk": "hk-T123", "tid": tid, "units": units, "price": "2.00", "hash": "hd-T1232"}
+    files = [(dt.datetime(2025, 1, 1), 1, 1, [version("T1", "23")]), (dt.datetime(2025, 1, 2), 2, 2, [version("T12", "3")])]
+    rows, _ = apply_history(SAT_TRANSACTION, spark.createDataFrame(sale_rows(files), TX_SCHEMA), None)
+    assert [(r.transaction_id, r.is_actived) for r in rows.collect()] == [("T1", True)]
+
+
 try:
     from hypothesis import HealthCheck, given, settings
     from hypothesis import strategies as st
