@@ -43,18 +43,24 @@ def transaction_hash_key(sep: str = "") -> Column:
 
 
 def price_text(price: str | Column) -> Column:
-    """P(price): the double as plain decimal text without trailing zeros.
+    """P(price): the shortest plain decimal text that reads back as the same double.
 
-    ``40.0`` gives ``40``, ``25.990`` gives ``25.99``.  The cast to a decimal
-    goes through the double's shortest text form, so this is the shortest
-    text that reads back as the same double for every price with at most
-    eighteen decimals and twenty integer digits; larger magnitudes keep
-    Spark's own double text.
+    ``40.0`` gives ``40``, ``25.990`` gives ``25.99``, ``1e20`` a one and twenty
+    zeros.  Spark writes very large and very small doubles with an exponent,
+    which here moves the decimal point instead.  The digits are Java's own:
+    before Java 19 some doubles below 1e-3 or from 1e7 up get one more than they need.
     """
     p = col_of(price)
-    plain = p.try_cast("decimal(38,18)").cast("string")
-    stripped = F.regexp_replace(F.regexp_replace(plain, r"0+$", ""), r"\.$", "")
-    return F.when(p.isNull(), F.lit(None)).otherwise(F.coalesce(stripped, p.cast("string")))
+    short = F.when(p == 0, F.lit("0")).otherwise(F.regexp_replace(p.cast("string"), r"\.0(?=E|\z)", ""))
+    exponent = F.regexp_extract(short, r"E(-?\d+)", 1).try_cast("int")
+    digits = F.regexp_replace(short, r"E.*|[-.]", "")
+    whole = exponent + 1
+    plain = (
+        F.when(whole <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -whole), digits))
+        .when(F.length(digits) <= whole, F.rpad(digits, whole, F.lit("0")))
+        .otherwise(F.concat(F.substring(digits, F.lit(1), whole), F.lit("."), F.substring(digits, whole + 1, F.length(digits))))
+    )
+    return F.when(F.contains(short, F.lit("E")), F.concat(F.when(p < 0, "-").otherwise(""), plain)).otherwise(short)
 
 
 def amount_text(c: str | Column) -> Column:

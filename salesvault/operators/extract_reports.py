@@ -113,8 +113,11 @@ def amount_mismatch(landed: DataFrame) -> DataFrame:
     considered = landed.where(
         F.col("price").isNotNull() & F.col("total_amount").isNotNull() & qty.rlike(r"^[0-9]+(\.0)?\z")
     )
-    units = F.regexp_extract(qty, r"^([0-9]+)", 1).try_cast("decimal(20,0)")
-    expected = (F.col("price").cast("decimal(38,10)") * units).try_cast("decimal(18,2)")
+    units = F.regexp_extract(qty, r"^([0-9]+)", 1)
+    # Twelve decimals times twelve digits is exact; only larger numbers are rounded before they are multiplied.
+    exact = F.col("price").try_cast("decimal(25,12)") * units.try_cast("decimal(12,0)")
+    rough = F.try_multiply(F.col("price").try_cast("decimal(38,10)"), units.try_cast("decimal(20,0)"))
+    expected = F.coalesce(exact.try_cast("decimal(18,2)"), rough.try_cast("decimal(18,2)"))
     total = to_amount("total_amount", "decimal(38,10)")
     return (
         considered.select("batch_id", "line_no", "transaction_id", expected.alias("expected"), total.alias("total"))

@@ -6,9 +6,7 @@ is longer than 100 characters, the phone is not a whole number of at most 18
 digits, or a price or amount is not a plain decimal number.  One invalid line
 rejects its whole file, so that a half-landed file can never reach the vault.
 
-The validation runs as projections over the lines; the only shuffle is the
-per-file aggregate that finds rejected files, whose result is one row per
-file and is joined back (adaptive execution broadcasts it when it is small).
+The validation runs as projections over the lines, without a shuffle.
 """
 
 from __future__ import annotations
@@ -87,45 +85,6 @@ def landing_rejects(lines: DataFrame) -> DataFrame:
     )
 
 
-def rejected_files(checked: DataFrame, file_col: str = "batch_id") -> DataFrame:
-    """One row per file holding at least one invalid line."""
-    return checked.where(F.col("failure").isNotNull()).select(file_col).distinct()
-
-
-def land_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Typed landing rows of every accepted file, repeated lines kept.
-
-    Output columns: ``batch_id, line_no`` and the 17 landing fields.
-    """
-    with_layout = lines.join(manifest.select("batch_id", "layout"), "batch_id", "inner")
-    checked = check_lines(with_layout, layout=F.col("layout"))
-    bad = rejected_files(checked)
-    return checked.join(bad, "batch_id", "left_anti").select("batch_id", "line_no", *FIELDS)
-
-
-def quarantine(lines: DataFrame, manifest: DataFrame) -> DataFrame:
-    """All lines of rejected files, with the reason of each invalid line."""
-    with_layout = lines.join(manifest.select("batch_id", "layout"), "batch_id", "inner")
-    checked = check_lines(with_layout, layout=F.col("layout"))
-    bad = rejected_files(checked)
-    return (
-        with_layout.join(bad, "batch_id", "left_semi")
-        .join(checked.select("batch_id", "line_no", "failure"), ["batch_id", "line_no"], "left")
-        .select(*lines.columns, F.col("failure.field").alias("failed_field"),
-                F.col("failure.reason").alias("failed_reason"))
-    )
-
-
-def file_acceptance(lines: DataFrame, manifest: DataFrame) -> DataFrame:
-    """``batch_id, accepted`` for every manifest file; empty files are accepted."""
-    with_layout = lines.join(manifest.select("batch_id", "layout"), "batch_id", "inner")
-    checked = check_lines(with_layout, layout=F.col("layout"))
-    bad = rejected_files(checked).withColumn("rejected", F.lit(True))
-    return manifest.select("batch_id").join(bad, "batch_id", "left").select(
-        "batch_id", F.col("rejected").isNull().alias("accepted")
-    )
-
-
 def null_marker_profile(lines: DataFrame) -> DataFrame:
     """Per field: lines, true nulls, marker texts and distinct marker texts.
 
