@@ -270,11 +270,15 @@ class VaultStore:
         )
         return self._read_parts(schema, [self.part_path("file_status", c) for _, c in commits])
 
+    def landing(self, commits: list[tuple[int, str]] | None = None) -> DataFrame | None:
+        """All lines that the latest load landed, if any, typed and with the field and rule that invalid ones break."""
+        return self._of_latest_load("landing", commits)
+
     def stage(self, commits: list[tuple[int, str]] | None = None) -> DataFrame | None:
         """Hashed stage written by the latest load, if any."""
-        commits = self.commits() if commits is None else commits
+        return self._of_latest_load("stage", commits)
+
+    def _of_latest_load(self, table: str, commits: list[tuple[int, str]] | None) -> DataFrame | None:
         compacted = self.compactions()
-        loads = [c for _, c in commits if c not in compacted]
-        if not loads:
-            return None
-        return self.spark.read.parquet(self.part_path("stage", loads[-1]))
+        loads = [c for _, c in (self.commits() if commits is None else commits) if c not in compacted]
+        return self.spark.read.parquet(self.part_path(table, loads[-1])) if loads else None

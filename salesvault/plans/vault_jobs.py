@@ -300,6 +300,23 @@ def load_batch(spark: SparkSession, source: str | list[str], root: str, load_ts:
     return report
 
 
+def load_history(spark: SparkSession, source: str | list[str], root: str, load_ts: str) -> DataFrame:
+    """Load a whole sales history, delivered as CSV files of any size, into a new warehouse at ``root``.
+
+    Works as :func:`load_batch`, and returns rows and active rows of every
+    stored table, landing and hashed stage included.  A file that breaks the
+    landing schema leaves all tables as they were.
+    """
+    load_batch(spark, source, root, load_ts)
+    vault = Vault(VaultStore(spark, root))
+    out = table_counts(vault)
+    for name, rows in (("landing", vault.store.landing(vault.commits)), ("hashed_stage", vault.store.stage(vault.commits))):
+        rows = spark.range(0) if rows is None else rows
+        counted = rows.agg(F.count(F.lit(1)).alias("row_count"))
+        out = out.unionByName(counted.select(F.lit(name).alias("table_name"), "row_count", F.col("row_count").alias("active_count")))
+    return out
+
+
 def csv_extract_load(spark: SparkSession, base: str) -> DataFrame:
     """Land raw CSV files and apply them to the vault loaded from every delivered file."""
     store = VaultStore(spark, shared_root(spark, "vault-csv"), parent=loaded_vault(spark, base).store)

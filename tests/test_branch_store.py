@@ -105,3 +105,27 @@ def test_a_small_load_writes_no_snapshot(spark, tmp_path):
     VaultLoader(third).load_files(lines, files.where("batch_id < 4"))
     assert Counter(stepwise.active("sat_transaction", upto).collect()) == Counter(third.active("sat_transaction").collect())
     assert storage.SNAPSHOT_SHARE < 0.6
+
+
+def test_history_file_of_many_blocks_fills_a_new_warehouse(spark, tmp_path):
+    """One CSV file read in many blocks; a malformed one leaves nothing behind.  All sales are made up."""
+    from salesvault.sources.extracts import FIELDS
+
+    header = ",".join(FIELDS)
+    row = lambda n: f'T{n},C{n % 7},"Lee,\n""Ann"" {n % 7}",NA,NA,P{n % 3},Pen,Office,2.5,S1,Main,Town,{n % 5 + 1},1/{n % 28 + 1}/2025,2.50,1.00,1.50'
+    (tmp_path / "good.csv").write_text("\n".join([header, *(row(n) for n in range(500)), row(0)]) + "\n")
+    (tmp_path / "bad.csv").write_text("\n".join([header, row(1), '"never closed' + row(2), *(row(n) for n in range(3, 300))]))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        load = lambda name: {r.table_name: (r.row_count, r.active_count) for r in vault_jobs.load_history(
+            spark, str(tmp_path / f"{name}.csv"), str(tmp_path / name), "2026-03-01 00:00:00").collect()}
+        good, bad, again = load("good"), load("bad"), load("good")
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert good == again == {
+        "landing": (501, 501), "hashed_stage": (501, 501), "hub_customer": (7, 7), "hub_product": (3, 3), "hub_store": (1, 1),
+        "link_transaction": (500, 500), "sat_customer": (7, 7), "sat_product": (3, 3), "sat_store": (1, 1), "sat_transaction": (500, 500),
+    }
+    assert set(bad) == set(good) and set(bad.values()) == {(0, 0)}
