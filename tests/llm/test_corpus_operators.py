@@ -288,3 +288,28 @@ def test_main_text_keeps_short_paragraphs_in_elements_of_their_own(lengths, insi
         assert main_text(inside.format(text)) == " ".join(paragraphs)
         found = main_text(f"<body>{menu}<div>{text}</div>{menu}</body>")
         assert found == " ".join(paragraphs)
+
+
+ARTICLE_PARTS = ["This is the first paragraph of the article, long enough to count as text.", "Second paragraph, with a comma or two, as usual.", "Third."]
+BODY = "".join(f"<p>{p}</p>" for p in ARTICLE_PARTS)
+ARTICLE = f"<article><h1>Head</h1>{BODY}</article>"
+MENU = '<nav><a href="/">Home</a><a href="/a">About us</a></nav>'
+
+
+@pytest.mark.parametrize("page", [
+    f'{MENU}<main class="content has-sidebar"><h1>Head</h1>{BODY}</main><aside>Side</aside>',
+    f'{MENU}<div class="content-sidebar-wrap"><main>{ARTICLE}</main></div><div class="sidebar">Side text</div>',
+    f'{MENU}<article class="post comments-open"><h1>Head</h1>{BODY}</article><div class="comments"><p>{"Nice one. " * 50}</p></div>',
+    f'<form action="/">{MENU}{ARTICLE}<div class="site-footer">Us</div></form>',
+    f'<form action="/">{MENU}<div><h1>Head</h1>{BODY}</div><div class="footer">Us</div></form>',
+    f'<nav><a href="/">Home</a><a href="/a">About us</a>{ARTICLE}<footer>Us</footer>',
+    f"{MENU}<main><h1>Head</h1><article>{BODY}</article></main><footer>Us</footer>",
+    f'{ARTICLE.replace("<p>Second", """<p class="market-share">Second""")}<div class="ad-banner">Buy</div>',
+    f'{ARTICLE}<section id="comments"><article class="comment"><p>{"Great text. " * 40}</p></article></section>',
+    f'{ARTICLE}<section class="related-posts"><article><h2>Other</h2><p>Teaser</p></article></section>',
+    f"<header><h1>Site</h1></header><div><h1>Head</h1><article>{BODY}</article></div>",
+])
+def test_main_text_keeps_the_article_whatever_its_elements_are_called(page):
+    want = " ".join(["Head", *ARTICLE_PARTS])
+    assert main_text(f"<html><head><title>T</title></head><body>{page}</body></html>") == want
+    assert main_text(f"<html><head><title>T</title><body>{page}") == want
