@@ -16,6 +16,9 @@ for signatures, one for all item shingles) tell which documents are candidates
 and which of their shingles to send on.  The tables don't grow with the
 benchmark; a larger benchmark only lets more shingles through to the join,
 which decides.
+
+An item with fewer words than a shingle is a single run, and is looked for among
+the documents' runs of its own length.
 """
 
 from __future__ import annotations
@@ -37,6 +40,9 @@ from salesvault.plans.storage import stored
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 
+# Fewer words than this occur in ordinary prose by chance, and count only as a whole document.
+LEAST_WORDS = 3
+
 # Lower-case ASCII letters; ASCII punctuation and control characters become spaces.
 _FOLD = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256)).lower()
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -99,9 +105,9 @@ def find_leaks(
 ) -> DataFrame:
     """``doc_key, doc_id, item_id, n_shingles, n_found, containment`` for each leaked item.
 
-    Words are compared in lower case without punctuation.  A text of fewer
-    than ``shingle_words`` words is one shingle, so a very short item is only
-    found as a whole document.  Texts without words, and null texts, neither
+    Words are compared in lower case without punctuation.  An item of fewer
+    than ``shingle_words`` words is found where its words stand in a row, one
+    of fewer than ``LEAST_WORDS`` only as a whole document.  Texts without words, and null texts, neither
     leak nor are leaked.  Repeated rows count once.  ``doc_key`` tells rows
     apart whose id is null or repeated: the hash of id and text.
     """
@@ -109,18 +115,24 @@ def find_leaks(
     context = docs.sparkSession.sparkContext
     signed = context.broadcast(bit_table(shingles.where("signed")))
     every = context.broadcast(bit_table(shingles))
+    # At most one length for each number of words below a shingle's.
+    words = F.size(F.split("shingle", " "))
+    short = shingles.select(words.alias("n")).where(f"n >= {LEAST_WORDS} and n < {shingle_words}").distinct().collect()
+    lengths = [shingle_words, *(r.n for r in short)]
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out: list[tuple] = []
             for key, doc, text in zip(batch["doc_key"], batch["doc_id"], batch["text"]):
                 candidate, found = False, set()
-                for words in word_runs(_folded(text), shingle_words):
-                    slots = _slots(words, shingle_words)
-                    hits = np.flatnonzero(marked(every.value, slots))
-                    if len(hits):
-                        candidate = candidate or bool(marked(signed.value, slots[hits]).any())
-                        found |= {b" ".join(words[i : i + shingle_words]) for i in hits.tolist()}
+                folded = _folded(text)
+                for n in lengths:
+                    for words in word_runs(folded, n):
+                        slots = _slots(words, n)
+                        hits = np.flatnonzero(marked(every.value, slots))
+                        if len(hits):
+                            candidate = candidate or bool(marked(signed.value, slots[hits]).any())
+                            found |= {b" ".join(words[i : i + n]) for i in hits.tolist()}
                 if candidate:
                     out += zip(repeat(key), repeat(doc), (s.decode("utf-8", "replace") for s in found))
             yield pd.DataFrame(out, columns=["doc_key", "doc_id", "shingle"])

@@ -8,17 +8,24 @@ completion are trained on, which ``train_from`` and ``train_to`` mark.
 The result has one row per rendered turn, so that no conversation has to fit
 in one task; joined in order of ``turn`` and ``tie``, the rows of a part give
 its text.
-Texts are compared by their hashes, and move once at most.
+Texts are compared by their hashes, and move once at most.  Turn marks inside a
+role or text get a space, so that nobody can forge a turn.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
 
+def _unmarked(text: str) -> Column:
+    for mark in (TURN_START, TURN_END):
+        text = F.replace(text, F.lit(mark), F.lit(f"{mark[0]} {mark[1:]}"))
+    return text
+
+
 def format_preferences(turns: DataFrame, trained_role: str = "assistant") -> DataFrame:
     """``pair_id, part, turn, tie, role, rendered, train_from, train_to`` for every turn.
 
@@ -41,8 +48,8 @@ def format_preferences(turns: DataFrame, trained_role: str = "assistant") -> Dat
     unlike = rows.groupBy("pair_id", "turn", "role", said).agg((on_side("chosen") - on_side("rejected")).alias("more")).where("more != 0")
     # Null turn numbers come first, as in the order of turns.
     first = unlike.groupBy(F.col("pair_id").alias("pair")).agg(F.min(F.struct(F.col("turn"))).alias("fork"))
-    head = F.concat(F.lit(TURN_START), "role", F.lit("\n"))
-    body = F.concat("text", F.lit(TURN_END))
+    head = F.concat(F.lit(TURN_START), _unmarked("role"), F.lit("\n"))
+    body = F.concat(_unmarked("text"), F.lit(TURN_END))
     common = F.col("fork").isNull() | (F.struct("turn") < F.col("fork"))
     parts = (
         rows.join(first, F.col("pair_id").eqNullSafe(F.col("pair")), "left")
