@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesvault.operators.sales_analysis import dated_sales
+from salesvault.plans.storage import stored
 
 # Log2 of the distinct-count sketch's register count: 4096 registers give a
 # relative standard error near 1.6%.
@@ -52,7 +53,7 @@ def top_products_by_share(fact: DataFrame, share: float = 0.0045) -> DataFrame:
     here because products are far fewer than sales; the threshold sits
     between the must-include (0.5%) and must-exclude (0.4%) shares.
     """
-    counts = fact.groupBy("hk_product").agg(F.count(F.lit(1)).alias("n"))
+    counts = stored(fact.groupBy("hk_product").agg(F.count(F.lit(1)).alias("n")), "product_sales")
     total = counts.agg(F.sum("n")).first()[0] or 0
     return counts.where(F.col("n") >= F.lit(share * total)).select(
         "hk_product", F.col("n").cast("double").alias("sales_est")
