@@ -1,30 +1,34 @@
 """Passages that occur more than once in a corpus, and their removal.
 
-The usual tool is a suffix array with its longest-previous-factor array: in
-suffix order, the nearest entries with a smaller text position give the longest
-earlier match of every position.  Only matches of ``length`` bytes matter here,
-so suffixes are ordered by their first ``length`` bytes, ties by position; a
-position then has an earlier match when another entry of its tie comes before
-it, and any match when the tie has a second entry.
-
-Ordering every suffix of a corpus would move ``length`` bytes for each byte of
-text.  Instead every stretch of ``length`` bytes names one of its own grams as
-its anchor (the smallest hash, the last of equals), which depends on these
-bytes alone, so equal stretches have equal anchors at equal offsets.  Anchors
-lie about ``length / 4`` bytes apart.  An anchor is sent out with a hash of its
-surroundings, which hold all stretches it stands for:
+In suffix order, the nearest entries with a smaller text position give the
+longest earlier match of every position: the longest-previous-factor array.  A
+stretch of ``length`` bytes is a later copy if its value there is ``length`` or
+more.
+
+One suffix order over a corpus would move ``length`` bytes for each byte of
+text, so hashes first find the places that need one.  Every stretch names one
+of its own grams as its anchor (the smallest hash, the last of equals), which
+depends on these bytes alone, so equal stretches have equal anchors at equal
+offsets.  Anchors lie about ``length / 4`` bytes apart.  An anchor is sent out
+with a hash of its surroundings, which hold all stretches it stands for:
 
 * if no other anchor has the same gram, none of its stretches is repeated;
 * if another has the same surroundings, all of them are;
 * only where the gram is repeated in other surroundings, at the ends of a
-  repeated passage, are stretches ordered one by one, and of anchors with equal
-  surroundings only the first takes part.  Even there, ``BLOCK`` neighbouring
-  stretches first travel as one: a hash of the bytes they share, and the few
-  bytes on either side that tell them apart.  Blocks are then judged like
-  anchors: done if their shared bytes occur once, repeated if all their bytes
-  do, and taken apart only in between.
-
-Matching is by 64-bit hashes.  Long texts are read in pieces.
+  repeated passage, are stretches compared one by one, and of anchors with equal
+  surroundings only the first takes part.
+
+There the surroundings themselves travel, and one task gets all with the same
+gram.  It puts their suffixes in order and compares their bytes (``later_copies``).
+
+A gram with more than ``GROUP`` different surroundings would be too much for one
+task.  Its stretches are matched by hashes, which any number of tasks can share.
+``BLOCK`` neighbouring stretches first travel as one: a hash of the bytes they
+share, and the few bytes on either side that tell them apart.  Blocks are then
+judged like anchors: done if their shared bytes occur once, repeated if all
+their bytes do, and taken apart only in between.
+
+Hashes have 64 bits.  Long texts are read in pieces.
 """
 
 from __future__ import annotations
@@ -35,7 +39,7 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesvault.llm.bit_table import may_hold
@@ -47,6 +51,8 @@ LENGTH = 400
 PIECE = 1 << 20
 # Neighbouring stretches that travel together.
 BLOCK = 16
+# Most surroundings of one gram whose suffixes are put in order by one task.
+GROUP = 1000
 
 _PLACE = np.uint64((1 << 21) - 1)
 _BASE = 0x9E3779B97F4A7C15
@@ -117,6 +123,75 @@ def covered(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return joined
 
 
+def anchor_surroundings(data: bytes, place: int, length: int) -> tuple[int, int, bytes]:
+    """The first and last stretch of the text that hold the anchor at ``place``, and the bytes of all, filled up with zeros."""
+    lead = length - _gram(length)
+    start = place - lead
+    held = bytes(max(-start, 0)) + data[max(start, 0) : place + length]
+    return max(-start, 0), min(lead, len(data) - length - start), held.ljust(lead + length, b"\0")
+
+
+def longest_previous_factors(common: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """For suffixes in order, how many bytes each shares with one that has a smaller ``place``.
+
+    ``common`` is what each suffix shares with the one before it in the order.
+    Of all with a smaller place, the nearest before and after it share most.
+    """
+
+    def nearest_before(shared: np.ndarray, place: np.ndarray) -> np.ndarray:
+        at, shared = np.arange(-1, len(place) - 1), shared.copy()
+        shared[:1] = 0
+        seeking = np.flatnonzero(shared)
+        while len(seeking := seeking[(shared[seeking] > 0) & (place[at[seeking]] >= place[seeking])]):
+            # What lies between an entry and where it points has no smaller place, so it can be skipped.
+            over = at[seeking]
+            shared[seeking] = np.minimum(shared[seeking], shared[over])
+            at[seeking] = at[over]
+        return shared
+
+    after = nearest_before(np.roll(common[::-1], 1), place[::-1])[::-1]
+    return np.maximum(nearest_before(common, place), after)
+
+
+def later_copies(held: np.ndarray, first: np.ndarray, last: np.ndarray, place: np.ndarray, length: int, keep_first: bool) -> np.ndarray:
+    """Which stretches (columns) of each anchor's surroundings (rows) also start in a row with a smaller ``place``.
+
+    Without ``keep_first``, in any row with another ``place``.  Equal stretches
+    stand in the same column, so each column has a suffix order of its own.  It
+    follows from that of the column to its right by one stable sort.
+    """
+    found = np.zeros((len(held), held.shape[1] - length + 1), bool)
+    order = np.arange(len(held))
+    for column in range(held.shape[1] - 1, -1, -1):
+        order = order[np.argsort(held[order, column], kind="stable")]
+        if column >= found.shape[1]:
+            continue
+        rows = order[(first[order] <= column) & (column <= last[order])]
+        stretches = held[rows, column : column + length]
+        common = np.zeros(len(rows), np.int64)
+        # A shorter match doesn't count.
+        common[1:] = length * (stretches[1:] == stretches[:-1]).all(axis=1)
+        if common.any():
+            factors = longest_previous_factors(common, place[rows])
+            if not keep_first:
+                factors = np.maximum(factors, longest_previous_factors(common, -place[rows]))
+            found[rows, column] = factors >= length
+    return found
+
+
+def _whole_groups(batches: Iterator[pd.DataFrame], by: str) -> Iterator[pd.DataFrame]:
+    """Rows sorted ``by`` a column in frames that hold all rows of a value."""
+    held = None
+    for batch in batches:
+        held = batch if held is None else pd.concat([held, batch], ignore_index=True)
+        cut = int(held[by].searchsorted(held[by].iloc[-1])) if len(held) else 0
+        if cut >= GROUP:
+            yield held[:cut]
+            held = held[cut:]
+    if held is not None and len(held):
+        yield held
+
+
 def anchor_blocks(data: bytes, places: np.ndarray, length: int) -> Iterator[pd.DataFrame]:
     """Blocks of the stretches that hold the anchors at ``places``: ``place, core, sides, first, last``.
 
@@ -209,7 +284,57 @@ def repeated_spans(rows: DataFrame, length: int = LENGTH, keep_first: bool = Tru
     schema = "id long, key long, place long, gram long, around long"
     found = rows.where(F.octet_length("text") >= length).mapInPandas(lambda batches: _gathered(find(batches)), schema)
     found = stored(found.select(*order, "gram", "around"), "anchors")
-    judged = stored(_judged(found, "gram", "around", order, keep_first).select("key", "place", "repeated", "open"), "judged_anchors")
+    judged = stored(_judged(found, "gram", "around", order, keep_first).select("key", "place", "gram", "repeated", "open"), "judged_anchors")
+    wide = judged.where("open").groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > GROUP)
+    wide = stored(wide.select("gram"), "wide_groups")
+    spans = (
+        judged.where("repeated").select(*_span(F.greatest(F.col("place") - lead, F.lit(0)), F.col("place"), length))
+        .unionByName(_spans_by_order(rows, judged.where("open").join(wide, "gram", "left_anti"), order, length, keep_first))
+        .unionByName(_spans_by_hash(rows, judged.where("open").join(wide, "gram", "left_semi"), order, length, keep_first))
+    )
+    return spans.distinct().groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+
+
+def _span(first: Column, last: Column, length: int) -> tuple[str, Column, Column]:
+    return "key", first.cast("long").alias("start"), (last + length).cast("long").alias("end")
+
+
+def _with_places(rows: DataFrame, anchors: DataFrame, *of_anchor: str) -> DataFrame:
+    """The texts that hold ``anchors``, with an array ``places`` of them."""
+    wanted = anchors.groupBy("key").agg(F.collect_set(F.struct(*of_anchor) if len(of_anchor) > 1 else F.col(*of_anchor)).alias("places"))
+    return rows.where(may_hold(anchors, "key")("key")).join(wanted, "key")
+
+
+def _spans_by_order(rows: DataFrame, anchors: DataFrame, order: list[str], length: int, keep_first: bool) -> DataFrame:
+    """``key, start, end`` of repeated stretches around ``anchors``, from the suffix order of each gram's surroundings."""
+
+    def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for i, key, text, places in zip(batch["id"], batch["key"], batch["text"], batch["places"]):
+                data = text.encode("utf-8", "replace")
+                cut = [(i, key, a["place"], a["gram"], *anchor_surroundings(data, a["place"], length)) for a in places]
+                yield pd.DataFrame(cut, columns=["id", "key", "place", "gram", "first", "last", "held"])
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for group in _whole_groups(batches, "gram"):
+            held = np.frombuffer(b"".join(group["held"]), np.uint8).reshape(len(group), -1)
+            rank = group[order].fillna(-np.inf).groupby(order).ngroup().to_numpy()
+            found = later_copies(held, group["first"].to_numpy(), group["last"].to_numpy(), rank, length, keep_first)
+            edges = np.diff(np.pad(found, ((0, 0), (1, 1))).astype(np.int8), axis=1)
+            row, start = np.nonzero(edges == 1)
+            end = np.nonzero(edges == -1)[1] - 1
+            start, end = (group["place"].to_numpy()[row] - (length - _gram(length)) + at for at in (start, end))
+            yield pd.DataFrame({"key": group["key"].to_numpy()[row], "start": start, "end": end + length})
+
+    schema = "id long, key long, place long, gram long, first int, last int, held binary"
+    held = _with_places(rows, anchors, "place", "gram").mapInPandas(lambda batches: _gathered(surroundings(batches), 5000), schema)
+    # A stated number of partitions, as few bytes here mean much work.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return held.repartition(tasks, "gram").sortWithinPartitions("gram").mapInPandas(compare, "key long, start long, end long")
+
+
+def _spans_by_hash(rows: DataFrame, anchors: DataFrame, order: list[str], length: int, keep_first: bool) -> DataFrame:
+    """``key, start, end`` of repeated stretches around ``anchors``, however many share a gram."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -222,10 +347,8 @@ def repeated_spans(rows: DataFrame, length: int = LENGTH, keep_first: bool = Tru
             row, place, digest = block_stretches(batch)
             yield batch[order[:-1]].iloc[row].assign(place=place, digest=digest)
 
-    wanted = judged.where("open").groupBy("key").agg(F.collect_set("place").alias("places"))
     schema = "id long, key long, place long, core long, sides binary, first int, last int"
-    texts = rows.where(may_hold(judged.where("open"), "key")("key")).join(wanted, "key")
-    blocks = texts.mapInPandas(lambda batches: _gathered(cut(batches)), schema).withColumn("bytes", F.xxhash64("core", "sides", "first", "last"))
+    blocks = _with_places(rows, anchors, "place").mapInPandas(lambda batches: _gathered(cut(batches)), schema).withColumn("bytes", F.xxhash64("core", "sides", "first", "last"))
     blocks = stored(blocks.select(*order, "core", "bytes", "sides", "first", "last"), "blocks")
     blocks = stored(_judged(blocks, "core", "bytes", order, keep_first).drop("n", "first_of", "mixed", "bytes"), "judged_blocks")
     ordered = blocks.where("open").mapInPandas(spread, ", ".join(f"{c} long" for c in [*order, "digest"]))
@@ -234,13 +357,8 @@ def repeated_spans(rows: DataFrame, length: int = LENGTH, keep_first: bool = Tru
     matched = ordered.join(stored(ordered.groupBy("digest").agg(*tie).where("n > 1").drop("n"), "ties"), "digest")
     if keep_first:
         matched = matched.where(F.struct(*order) != F.col("first_of"))
-    span = lambda first, last: ("key", first.cast("long").alias("start"), (last + length).cast("long").alias("end"))
-    spans = (
-        judged.where("repeated").select(*span(F.greatest(F.col("place") - lead, F.lit(0)), F.col("place")))
-        .unionByName(blocks.where("repeated").select(*span(F.col("place") + F.col("first"), F.col("place") + F.col("last"))))
-        .unionByName(matched.select(*span(F.col("place"), F.col("place"))))
-    )
-    return spans.distinct().groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    whole = blocks.where("repeated").select(*_span(F.col("place") + F.col("first"), F.col("place") + F.col("last"), length))
+    return whole.unionByName(matched.select(*_span(F.col("place"), F.col("place"), length)))
 
 
 def remove_repeated_text(
