@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesvault.plans.storage import stored
+
 # Highest mean of a single draw, which keeps the inverted distributions short.
 DRAW_RATE = 16.0
 
@@ -40,7 +42,8 @@ def source_rates(
 ) -> DataFrame:
     """``source, rate, draws, cdf`` for each source (null is a source of its own).
 
-    ``cdf`` belongs to one of ``draws`` equal parts of the rate.
+    ``cdf`` belongs to one of ``draws`` equal parts of the rate.  The texts
+    are read once for this; a short result is marked for broadcasting.
     """
     n_bytes = F.coalesce(F.octet_length(text_col), F.lit(0))
     sizes = docs.groupBy(F.col(source_col).cast("string").alias("source")).agg(
@@ -49,8 +52,8 @@ def source_rates(
     weight = F.lit(1.0)
     if weights:
         weight = F.coalesce(F.create_map(*(F.lit(x) for pair in weights.items() for x in pair))[F.coalesce("source", F.lit(""))], weight)
-    sizes = sizes.withColumn("weight", F.when(F.col("has_text"), weight).otherwise(0.0))
-    totals = sizes.agg(F.sum("size").alias("size"), F.sum("weight").alias("weight")).first()
+    sizes = stored(sizes.withColumn("weight", F.when(F.col("has_text"), weight).otherwise(0.0)), "source_sizes")
+    totals = sizes.agg(F.sum("size").alias("size"), F.sum("weight").alias("weight"), F.count(F.lit(1)).alias("sources")).first()
     rate = F.col("weight") / F.lit(float(totals["weight"] or 1)) * F.lit(float(totals["size"] or 0)) / F.col("size")
     rate = F.when(F.col("has_text"), rate if max_rate is None else F.least(rate, F.lit(max_rate))).otherwise(1.0)
 
@@ -59,9 +62,10 @@ def source_rates(
             draws = np.maximum(np.ceil(batch["rate"] / DRAW_RATE), 1).astype("int64")
             yield batch.assign(draws=draws, cdf=[poisson_cdf(r) for r in batch["rate"] / draws])
 
-    return sizes.select("source", rate.alias("rate")).mapInPandas(
+    rates = sizes.select("source", rate.alias("rate")).mapInPandas(
         invert, "source string, rate double, draws long, cdf array<double>"
     )
+    return F.broadcast(rates) if totals["sources"] <= BROADCAST_SOURCES else rates
 
 
 def mix_sources(
@@ -85,8 +89,6 @@ def mix_sources(
     sources that need more fall short.  A column named ``copy`` is replaced.
     """
     rates = source_rates(docs, weights, source_col, text_col, max_rate)
-    if docs.select(source_col).distinct().limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES:
-        rates = F.broadcast(rates)
     rows = docs.select(
         F.struct("*").alias("row"), F.col(source_col).cast("string").alias("of"), F.xxhash64(F.lit(seed), id_col, text_col).alias("key")
     )

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesvault.plans.storage import stored
+
 # Rules: verdict and "host/path"; a rule fits its host, all subdomains, and paths that start with its own.
 Rules = tuple[tuple[str, str], ...]
 
@@ -83,7 +85,8 @@ def _shrunk(groups: DataFrame, prior: Column) -> tuple[Column, Column]:
 def host_reputations(outcomes: DataFrame) -> DataFrame:
     """``host, n, reputation, upper_bound`` from rows of ``host`` and ``good`` (0, 1 or null if unknown)."""
     hosts = outcomes.groupBy("host").agg(F.count("good").alias("n"), F.coalesce(F.sum("good"), F.lit(0)).alias("good"))
-    hosts = hosts.withColumn("domain", domain_of(F.col("host"))).withColumn("suffix", suffix_of(F.col("host")))
+    # Written once, as every level's estimate reads the counts.
+    hosts = stored(hosts.withColumn("domain", domain_of(F.col("host"))).withColumn("suffix", suffix_of(F.col("host"))), "host_outcomes")
     summed = (F.sum("n").alias("n"), F.sum("good").alias("good"))
     every = hosts.agg(*summed).first()
     # One good and one bad page more keep the share of all pages off 0 and 1.
