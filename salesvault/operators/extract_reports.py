@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from salesvault.functions import hashing as H
 from salesvault.functions.text import is_marker, normalise, parse_sale_date, strip_spaces, to_amount, unmark
+from salesvault.plans.storage import stored
 from salesvault.sources.extracts import FIELDS
 
 ENTITIES = (
@@ -84,9 +85,15 @@ def lapsed_customers(lines: DataFrame, before: str) -> DataFrame:
 
 
 def repeated_lines(lines: DataFrame) -> DataFrame:
-    """Groups of byte-identical lines within one file (null equal to null)."""
+    """Groups of byte-identical lines within one file (null equal to null).
+
+    A short hash finds the few lines that can have a copy; only these are compared whole.
+    """
+    line = F.xxhash64("batch_id", *FIELDS).alias("line")
+    hashes = lines.select(line).groupBy("line").agg(F.count(F.lit(1)).alias("n"))
+    likely = stored(hashes.where("n > 1").select("line"), "repeated_line_hashes")
     return (
-        lines.groupBy("batch_id", *FIELDS)
+        lines.select("*", line).join(likely, "line", "left_semi").groupBy("batch_id", *FIELDS)
         .agg(F.min("line_no").alias("first_line_no"), F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
         .select("batch_id", "first_line_no", "transaction_id", "copies")
